@@ -22,6 +22,12 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_from_matched(matched_sales(spark, folder))
 
 
+def sql_round(expr: str, digits: int) -> str:
+    """DuckDB text rounding a double the way Spark does: half up on its shortest decimal form."""
+    return f"round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {digits})::DOUBLE"
+
+
+
 # DuckDB SQL of the clean lines over the input tables, as common table
 # expressions ending in ``clean`` (and ``matched_sales``). Independent of the
 # Spark formulation: a sale is cancelled when the running sale/cancel balance
@@ -82,7 +88,7 @@ matched_sales AS (
 clean AS (
   SELECT invoice, stock_code, trim(description, {WS}) AS description, quantity, invoice_date,
          CAST(invoice_date AS DATE) AS invoice_day, price,
-         round(quantity * price, 2) AS total_price, customer_id, trim(country, {WS}) AS country
+         {sql_round('quantity * price', 2)} AS total_price, customer_id, trim(country, {WS}) AS country
   FROM matched_sales WHERE NOT cancelled
 )
 """
