@@ -40,7 +40,7 @@ class RetentionParams:
     # cohorts
     max_cohort_months: int = 12
     # RFM and clustering
-    rfm_quarters: int = 8
+    rfm_quarters: int = 7
     kmeans_k: int = 4
     kmeans_ks: tuple[int, ...] = (2, 3, 4, 5, 6, 7, 8)
     kmeans_restarts: int = 10

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
@@ -61,3 +61,14 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     """A new folder, unique to this call, below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/tillroll/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a small intermediate result feeds many branches of a plan, so the
+    (much larger) input is not re-read and re-shuffled once per branch, and a
+    lost executor does not send the recomputation back to the raw lines.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
