@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 def value_ranks(
     df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int = 64
 ) -> DataFrame:
-    """Distinct (groups, value) with ``avg_rank`` (ascending, ties averaged) and group size ``n``."""
+    """Distinct (groups, value) with ``avg_rank`` (ascending, ties averaged), its row count
+    ``cnt`` and the group size ``n``."""
     groups = list(groups)
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt"))
     if buckets > 1:
@@ -59,6 +60,7 @@ def value_ranks(
             + F.coalesce(F.sum("_cnt").over(inside), F.lit(0)).cast("double")
             + (F.col("_cnt").cast("double") + 1.0) / 2.0
         ).alias("avg_rank"),
+        F.col("_cnt").alias("cnt"),
         "n",
     )
     return ranked
@@ -83,3 +85,44 @@ def with_quintile(
         *groups, value, quintile_score(F.col("avg_rank"), F.col("n"), descending).alias(out)
     )
     return df.join(ranks, on=[*groups, value], how="left")
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = ()) -> DataFrame:
+    """Linear-interpolation quantiles (position q*(n-1) of the sorted values) per group.
+
+    Built on the exact distributed ranks of ``value_ranks``: each distinct value
+    covers a known range of sorted positions, so the two neighbours of each
+    wanted position are found by a join with the small table of positions,
+    without gathering the values of a group in one task. Columns: groups, ``q``,
+    ``quantile``.
+    """
+    groups = list(groups)
+    ranks = value_ranks(df.where(F.col(value).isNotNull()), value, groups).select(
+        *groups,
+        F.col(value).cast("double").alias("_v"),
+        (F.col("avg_rank") - (F.col("cnt") + 1) / 2.0).alias("_lo"),
+        "cnt",
+        "n",
+    )
+    sizes = ranks.select(*groups, "n").distinct()
+    qs = F.array(*[F.lit(float(p)) for p in probs])
+    pos = sizes.select(*groups, F.explode(qs).alias("q"), "n").select(
+        *groups, "q", (F.col("q") * (F.col("n") - 1)).alias("_pos")
+    )
+    pos = pos.select(*groups, "q", "_pos", F.floor("_pos").alias("_i"), F.ceil("_pos").alias("_j"))
+
+    def at(idx: str, name: str) -> DataFrame:
+        cond = [F.col(f"p.{g}") == F.col(f"r.{g}") for g in groups] + [
+            F.col(f"p.{idx}") >= F.col("r._lo"),
+            F.col(f"p.{idx}") < F.col("r._lo") + F.col("r.cnt"),
+        ]
+        joined = ranks.alias("r").join(F.broadcast(pos.alias("p")), cond, "inner")
+        return joined.select(*[F.col(f"p.{g}").alias(g) for g in groups], F.col("p.q").alias("q"),
+                             F.col("p._pos").alias("_pos"), F.col("p._i").alias("_i"), F.col("r._v").alias(name))
+
+    lo = at("_i", "_vi")
+    hi = at("_j", "_vj").select(*groups, "q", "_vj")
+    out = lo.join(hi, [*groups, "q"])
+    return out.select(
+        *groups, "q", (F.col("_vi") + (F.col("_pos") - F.col("_i")) * (F.col("_vj") - F.col("_vi"))).alias("quantile")
+    )
