@@ -16,11 +16,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from tillroll.session import local_session
 
-    session = local_session(cores=8, app="tillroll-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tillroll-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="tillroll-test-ckpt-")
+    session = local_session(cores=8, app="tillroll-tests", conf={"spark.checkpoint.dir": folder})
     yield session
     session.stop()
 

@@ -23,10 +23,12 @@ LOCAL_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", app: str = "tillroll", memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", app: str = "tillroll", memory: str = "8g", conf: dict[str, str] | None = None
+) -> SparkSession:
     """A local session with settings sized for one machine (tests, tools)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
-    for key, value in LOCAL_CONF.items():
+    for key, value in {**LOCAL_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.driver.memory", memory)
     spark = builder.getOrCreate()
