@@ -223,9 +223,12 @@ def list_overlap(spark: SparkSession, folder: str, params: RetentionParams = DEF
 
 def threshold_sensitivity(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
     """Per churn horizon: training rows and churn share, back-test AUC and captured risk, final list overlap."""
-    inp = _inputs(spark, folder)
+    return sensitivity_of(_inputs(spark, folder), params)
+
+
+def sensitivity_of(inp: Inputs, params: RetentionParams = DEFAULT) -> DataFrame:
+    """The threshold-sensitivity table over prepared inputs (see ``threshold_sensitivity``)."""
     rows = []
-    main_ids = None
     per_h = {}
     for h in params.sensitivity_horizons:
         s = Snapshots(inp, params, h)
