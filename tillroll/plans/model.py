@@ -278,3 +278,85 @@ def churn_model_top500(spark: SparkSession, folder: str, params: RetentionParams
     clean = save_table(clean_lines(spark, folder), out, "clean_retail")
     run_model_job(inputs_of(clean), out, params)
     return spark.table("churn_scores")
+
+
+def churn_rate_by_country(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
+    """Churn rate of the active customers per country at the main labelled snapshot (END minus H)."""
+    s = _snaps(spark, folder, params)
+    rows = s.later().select("customer_id", "churn").join(s_countries(spark, folder), "customer_id", "left")
+    return rows.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("churn").cast("long").alias("churned")
+    ).select("country", "customers", "churned", (F.col("churned") / F.col("customers")).alias("churn_rate"))
+
+
+def s_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return star.dim_customer(clean_lines(spark, folder)).select("customer_id", "country")
+
+
+# ---- DuckDB SQL --------------------------------------------------------------
+
+_SNAPSHOT_CTES = """e AS (SELECT max(invoice_day) AS end_day FROM clean),
+snaps AS (
+  SELECT CAST(end_day - CAST(90 + 91 * k AS INTEGER) AS DATE) AS s FROM e, range(0, 4) t(k)
+  UNION SELECT CAST((end_day - 90) - INTERVAL 12 MONTH AS DATE) FROM e
+  UNION SELECT end_day FROM e
+),
+w AS (SELECT s.s, c.* FROM snaps s JOIN clean c ON c.invoice_day <= s.s AND c.invoice_day > s.s - 270),
+f AS (
+  SELECT s AS snapshot, customer_id, CAST(s - max(invoice_day) AS INTEGER) AS recency,
+    count(DISTINCT invoice) AS frequency, CAST(sum(CAST(total_price AS DECIMAL(18,2))) AS DOUBLE) AS monetary,
+    count(DISTINCT stock_code) AS n_products, CAST(s - min(invoice_day) AS INTEGER) AS tenure,
+    max(invoice_day) AS last_d, min(invoice_day) AS first_d, count(DISTINCT invoice_day) AS nd,
+    count(DISTINCT CASE WHEN invoice_day > s - 90 THEN invoice END) AS freq_90,
+    coalesce(CAST(sum(CASE WHEN invoice_day > s - 90 THEN CAST(total_price AS DECIMAL(18,2)) END) AS DOUBLE), 0) AS monetary_90
+  FROM w GROUP BY s, customer_id
+),
+g AS (
+  SELECT *, monetary / frequency AS aov,
+    CASE WHEN nd > 1 THEN (last_d - first_d) / (nd - 1) ELSE 270.0 END AS avg_gap
+  FROM f WHERE recency <= 180
+),
+features AS (
+  SELECT snapshot, customer_id, recency, frequency, monetary, aov, n_products, tenure, avg_gap,
+    recency / greatest(avg_gap, 1) AS recency_ratio, freq_90, monetary_90, freq_90 / frequency AS freq_share_90,
+    CASE WHEN d.country = 'United Kingdom' THEN 1 ELSE 0 END AS is_uk,
+    monetary / greatest(tenure + 1, 90) * 90 AS rev90_est,
+    CASE WHEN snapshot + 90 > (SELECT end_day FROM e) THEN NULL
+         WHEN EXISTS (SELECT 1 FROM clean c WHERE c.customer_id = g.customer_id
+                      AND c.invoice_day > g.snapshot AND c.invoice_day <= g.snapshot + 90) THEN 0 ELSE 1 END AS churn
+  FROM g LEFT JOIN dim_customer d USING (customer_id)
+)"""
+
+
+def _with_snapshots(body: str) -> str:
+    from tillroll.plans.star import with_star
+
+    return with_star(body, _SNAPSHOT_CTES)
+
+
+SNAPSHOT_FEATURES_SQL = _with_snapshots("SELECT * FROM features")
+
+SNAPSHOT_PROFILE_SQL = _with_snapshots(
+    "SELECT snapshot, count(*) AS customers, avg(churn) AS churn_rate FROM features GROUP BY snapshot"
+)
+
+SNAPSHOT_OVERLAP_SQL = _with_snapshots(
+    """SELECT earlier_customers, later_customers, common, common / later_customers AS share_of_later FROM (
+  SELECT count(a.customer_id) AS earlier_customers, count(b.customer_id) AS later_customers,
+         count(CASE WHEN a.customer_id IS NOT NULL AND b.customer_id IS NOT NULL THEN 1 END) AS common
+  FROM (SELECT customer_id FROM features WHERE snapshot = (SELECT CAST((end_day - 90) - INTERVAL 12 MONTH AS DATE) FROM e)) a
+  FULL JOIN (SELECT customer_id FROM features WHERE snapshot = (SELECT end_day - 90 FROM e)) b USING (customer_id)
+)"""
+)
+
+CHURN_RATE_BY_COUNTRY_SQL = _with_snapshots(
+    """SELECT d.country, count(*) AS customers, sum(churn) AS churned, sum(churn) / count(*) AS churn_rate
+FROM features x LEFT JOIN dim_customer d USING (customer_id)
+WHERE snapshot = (SELECT end_day - 90 FROM e) GROUP BY d.country"""
+)
+
+RANDOM_BASELINE_SQL = _with_snapshots(
+    """SELECT CAST(least(500, count(*)) AS INTEGER) AS k, count(*) AS n, avg(churn) AS precision_churn,
+  least(500, count(*)) / count(*) * sum(churn * rev90_est) AS captured_loss, 100.0 * least(500, count(*)) / count(*) AS captured_pct
+FROM features WHERE snapshot = (SELECT end_day - 90 FROM e)"""
+)

@@ -47,6 +47,22 @@ def transition_matrix(spark: SparkSession, folder: str, params: RetentionParams
     return rfm.transition_matrix(pairs)
 
 
+def segment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and customers split by each customer's segment at the data end.
+
+    Lines are first reduced to (month, customer) revenue, so the join with the
+    per-customer segment moves one row per customer and month, not every line.
+    """
+    clean = clean_lines(spark, folder)
+    per = clean.groupBy(F.trunc("invoice_day", "MM").alias("month"), "customer_id").agg(
+        F.sum(F.col("total_price").cast("decimal(18,2)")).alias("_rev")
+    )
+    seg = scores_at_end(clean).select("customer_id", "segment")
+    return per.join(seg, "customer_id").groupBy("month", "segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("_rev").cast("double").alias("revenue")
+    )
+
+
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     return clusters.standardised_points(rfm_scores(spark, folder))
 
@@ -209,3 +225,10 @@ LEFT JOIN pairs p ON p.from_segment = f.from_segment AND p.to_segment = t.to_seg
 GROUP BY f.from_segment, t.to_segment""",
     _pairs_sql(),
 )
+
+SEGMENT_REVENUE_BY_MONTH_SQL = with_clean(
+    """SELECT CAST(date_trunc('month', c.invoice_day) AS DATE) AS month, s.segment, count(DISTINCT c.customer_id) AS customers,
+  CAST(sum(CAST(c.total_price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM clean c JOIN scored s USING (customer_id) GROUP BY 1, 2""",
+    _scored_ctes(END_SQL),
+)
