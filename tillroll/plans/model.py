@@ -260,6 +260,9 @@ def run_model_job(inp: Inputs, out: str, params: RetentionParams = DEFAULT) -> D
     save_table(s.features, out, "snapshot_features")
     cmp = compare_models(s)
     metrics = save_table(cmp.metrics, out, "model_metrics")
+    save_table(
+        metrics.unpivot(["model", "period"], list(models.METRICS), "metric", "value"), out, "model_metrics_long"
+    )
     save_table(models.drift_delta(metrics), out, "drift_delta")
     save_table(models.feature_importance(spark, cmp.forest), out, "feature_importance")
     save_table(models.feature_psi(s.earlier(), s.later(), bins=params.psi_bins), out, "feature_psi")
@@ -268,6 +271,9 @@ def run_model_job(inp: Inputs, out: str, params: RetentionParams = DEFAULT) -> D
     save_table(models.capture_curve(bt, params.capture_ks), out, "capture_curve")
     scores = save_table(score_latest(s, inp), out, "churn_scores")
     save_table(models.top_summary(scores), out, "top_summary")
+    save_table(
+        scores.where("top500").groupBy("segment").agg(F.count(F.lit(1)).alias("customers")), out, "top500_segments"
+    )
     save_table(models.roi_estimate(scores, params), out, "roi_estimate")
     return save_table(scores.where("top500").orderBy("rank"), out, "churn_top500")
 

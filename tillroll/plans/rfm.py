@@ -116,7 +116,8 @@ def build_segments(clean: DataFrame, actions: DataFrame, out: str, params: Reten
     save_table(rfm.segment_profile(scores, actions), out, "segment_profile")
     points = rfm.quarter_points(end, params.rfm_quarters)
     pairs = save_table(rfm.segment_pairs(rfm.rfm_scores(running, points.select("ref_day")), points), out, "segment_pairs")
-    save_table(rfm.segment_stability(pairs, points), out, "segment_stability")
+    stability = save_table(rfm.segment_stability(pairs, points), out, "segment_stability")
+    save_table(rfm.weighted_stability(stability), out, "segment_stability_summary")
     save_table(rfm.transition_matrix(pairs), out, "transition_matrix")
     pts = save_table(clusters.standardised_points(scores), out, "rfm_points")
     save_table(clusters.kmeans_selection(pts, params.kmeans_ks, params.kmeans_restarts, params.seed), out, "kmeans_selection")
@@ -135,6 +136,22 @@ def rfm_segmentation(spark: SparkSession, folder: str, params: RetentionParams =
     return build_segments(clean, tables.segment_actions(spark, folder), out, params)
 
 
+class StaleSegmentsError(RuntimeError):
+    """Raised when a written segment table does not belong to the current clean table."""
+
+
+def load_segments(spark: SparkSession, path: str, expected_end, expected_customers: int) -> DataFrame:
+    """Re-read a written segment table and check it matches the current data end and size."""
+    seg = spark.read.parquet(path)
+    got = seg.agg(F.max("reference_date").alias("end"), F.count(F.lit(1)).alias("n")).first()
+    if got["end"] != expected_end or got["n"] != expected_customers:
+        raise StaleSegmentsError(
+            f"segment table at {path} has end {got['end']} and {got['n']} rows; "
+            f"expected {expected_end} and {expected_customers}"
+        )
+    return seg
+
+
 # ---- DuckDB SQL --------------------------------------------------------------
 # Scores from plain aggregates and average ranks (min rank plus half the ties).
 

@@ -8,6 +8,7 @@ Column names are the snake_case names of the raw extract.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINE_FIELDS = [
@@ -86,3 +87,35 @@ def service_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_actions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "segment_actions")
+
+
+# Column names of the raw CSV extract, in file order, and their names here.
+CSV_HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+
+
+def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw invoice lines from CSV files with a header, read with a fixed schema (never inferred).
+
+    Customer ids written as decimals (``30942.0``) are read as doubles and
+    turned into whole numbers; timestamps use ``yyyy-MM-dd HH:mm:ss``.
+    """
+    schema = T.StructType(
+        [
+            T.StructField("invoice", T.StringType()),
+            T.StructField("stock_code", T.StringType()),
+            T.StructField("description", T.StringType()),
+            T.StructField("quantity", T.LongType()),
+            T.StructField("invoice_date", T.TimestampNTZType()),
+            T.StructField("price", T.DoubleType()),
+            T.StructField("customer_id", T.DoubleType()),
+            T.StructField("country", T.StringType()),
+        ]
+    )
+    raw = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    return raw.withColumn("customer_id", F.col("customer_id").cast("bigint"))
