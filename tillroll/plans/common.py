@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
+from tillroll.session import materialise
 from tillroll.sources import tables
 
 
@@ -22,6 +23,16 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_from_matched(matched_sales(spark, folder))
 
 
+def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table, computed once and checkpointed.
+
+    For queries that read the clean lines in several branches (a dimension
+    and the fact, counts and figures): without it each branch would repeat
+    the scan, the shuffle and both windows of the cancellation matching.
+    """
+    return materialise(clean_lines(spark, folder))
+
+
 def sql_round(expr: str, digits: int) -> str:
     """DuckDB text rounding a double the way Spark does: half up on its shortest decimal form."""
     return f"round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38,12)), {digits})::DOUBLE"

@@ -12,7 +12,7 @@ from tillroll.operators import report, reports, star
 from tillroll.params import DEFAULT, RetentionParams
 from tillroll.plans import churn, model, rfm
 from tillroll.plans.cleaning import clean_retail_lines
-from tillroll.plans.common import clean_lines
+from tillroll.plans.common import clean_table
 from tillroll.plans.star import STAR_TABLES, build_star
 from tillroll.session import new_run_folder
 from tillroll.sources import tables
@@ -20,7 +20,7 @@ from tillroll.sources.sinks import export_csv, require_tables, save_table
 
 
 def _customer_inputs(spark: SparkSession, folder: str, params: RetentionParams):
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     inp = model.inputs_of(clean)
     scores = model.score_latest(model.Snapshots(inp, params), inp)
     return clean, inp, scores

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import models, rfm, snapshots, star
 from tillroll.params import DEFAULT, RetentionParams
-from tillroll.plans.common import clean_lines
+from tillroll.plans.common import clean_lines, clean_table
 from tillroll.session import materialise, new_run_folder
 from tillroll.sources.sinks import save_table
 
@@ -37,7 +37,7 @@ def inputs_of(clean: DataFrame) -> Inputs:
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
-    return inputs_of(clean_lines(spark, folder))
+    return inputs_of(clean_table(spark, folder))
 
 
 class Snapshots:
@@ -296,7 +296,7 @@ def churn_rate_by_country(spark: SparkSession, folder: str, params: RetentionPar
 
 
 def s_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_customer(clean_lines(spark, folder)).select("customer_id", "country")
+    return star.dim_customer(clean_table(spark, folder)).select("customer_id", "country")
 
 
 # ---- DuckDB SQL --------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import clusters, rfm, star
 from tillroll.params import DEFAULT, RetentionParams
-from tillroll.plans.common import clean_lines, with_clean
+from tillroll.plans.common import clean_lines, clean_table, with_clean
 from tillroll.session import new_run_folder
 from tillroll.sources import tables
 from tillroll.sources.sinks import save_table
@@ -23,11 +23,11 @@ def scores_at_end(clean: DataFrame) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return scores_at_end(clean_lines(spark, folder)).drop("ref_day")
+    return scores_at_end(clean_table(spark, folder)).drop("ref_day")
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
-    scores = scores_at_end(clean_lines(spark, folder))
+    scores = scores_at_end(clean_table(spark, folder))
     return rfm.segment_profile(scores, tables.segment_actions(spark, folder))
 
 
@@ -38,12 +38,12 @@ def _quarter_pairs(clean: DataFrame, params: RetentionParams):
 
 
 def segment_stability(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
-    pairs, points = _quarter_pairs(clean_lines(spark, folder), params)
+    pairs, points = _quarter_pairs(clean_table(spark, folder), params)
     return rfm.segment_stability(pairs, points)
 
 
 def transition_matrix(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
-    pairs, _ = _quarter_pairs(clean_lines(spark, folder), params)
+    pairs, _ = _quarter_pairs(clean_table(spark, folder), params)
     return rfm.transition_matrix(pairs)
 
 
@@ -53,7 +53,7 @@ def segment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
     Lines are first reduced to (month, customer) revenue, so the join with the
     per-customer segment moves one row per customer and month, not every line.
     """
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     per = clean.groupBy(F.trunc("invoice_day", "MM").alias("month"), "customer_id").agg(
         F.sum(F.col("total_price").cast("decimal(18,2)")).alias("_rev")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reports, star
 from tillroll.params import DEFAULT
-from tillroll.plans.common import clean_lines, sql_round, with_clean
+from tillroll.plans.common import clean_lines, clean_table, sql_round, with_clean
 from tillroll.plans.cleaning import clean_retail_lines
 from tillroll.session import new_run_folder
 from tillroll.sources import tables
@@ -73,11 +73,11 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_customer(clean_lines(spark, folder))
+    return star.dim_customer(clean_table(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_product(clean_lines(spark, folder))
+    return star.dim_product(clean_table(spark, folder))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return star.key_violations(
         {
             "dim_date": (star.dim_date(clean), "date_key"),
@@ -96,12 +96,12 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_counts(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return star.orphan_counts(star.fact_sales(clean), star.dim_date(clean), star.dim_customer(clean), star.dim_product(clean))
 
 
 def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return star.reconciliation(clean, star.fact_sales(clean))
 
 
@@ -110,32 +110,32 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_overview(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return reports.monthly_overview(star.fact_sales(clean), star.dim_date(clean))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return reports.top_products(star.fact_sales(clean), star.dim_product(clean))
 
 
 def country_share(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return reports.country_share(star.fact_sales(clean), star.dim_customer(clean))
 
 
 def rfm_basic(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return reports.rfm_basic(star.fact_sales(clean), star.dim_customer(clean))
 
 
 def cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return reports.cohort_counts(star.fact_sales(clean), star.dim_customer(clean))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return reports.cohort_retention(star.fact_sales(clean), star.dim_customer(clean), DEFAULT.max_cohort_months)
 
 
@@ -156,12 +156,12 @@ def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    clean = clean_table(spark, folder)
     return reports.customer_activity_by_month(clean, star.dim_customer(clean))
 
 
 def customer_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_country_conflicts(clean_lines(spark, folder))
+    return reports.customer_country_conflicts(clean_table(spark, folder))
 
 
 def invoice_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
