@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialise
+
 
 def value_ranks(
     df: DataFrame, value: str, groups: Sequence[str] = (), buckets: int = 64
@@ -26,8 +28,10 @@ def value_ranks(
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_cnt"))
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
-        bounds = counts.groupBy(*groups).agg(
-            F.percentile_approx(value, probs, 1000).alias("_bounds")
+        # the sketch's cut points depend on merge order; checkpointing them makes
+        # every branch below bucket the values with the same bounds
+        bounds = materialise(
+            counts.groupBy(*groups).agg(F.percentile_approx(value, probs, 1000).alias("_bounds"))
         )
         if groups:
             counts = counts.join(bounds, on=groups, how="inner")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import exact_quantiles, value_ranks
 from tillroll.params import FEATURES, RetentionParams
+from tillroll.session import materialise
 
 
 def stratified_split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
@@ -42,6 +43,8 @@ def forest(params: RetentionParams) -> Pipeline:
     rf = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=params.rf_trees, maxDepth=params.rf_depth,
         minInstancesPerNode=params.rf_min_leaf, featureSubsetStrategy="sqrt", seed=params.seed,
+        # more node statistics per pass and cached node ids: fewer passes over the rows per tree level
+        maxMemoryInMB=1024, cacheNodeIds=True,
     )
     return Pipeline(stages=[_assembler(), rf])
 
@@ -273,16 +276,20 @@ def rank_by_risk(scored: DataFrame, top_k: int) -> DataFrame:
     risk = F.round(F.col("p_churn") * F.col("rev90_est"), 3)
     keyed = scored.withColumn("rev_at_risk", risk).withColumn("_neg", -F.col("rev_at_risk"))
     parts = max(1, keyed.sparkSession.sparkContext.defaultParallelism)
-    ranged = keyed.repartitionByRange(parts, "_neg", "customer_id").withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy("_neg", "customer_id"))
+    ranged = keyed.repartitionByRange(parts, "_neg", "customer_id").sortWithinPartitions("_neg", "customer_id")
+    # ids of sorted rows are (partition << 33) + position; they are only stable
+    # within one evaluation, so the numbered rows are checkpointed before the
+    # per-partition counts are taken from them
+    numbered = materialise(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    local = numbered.withColumn("_pid", F.shiftright("_id", 33)).withColumn(
+        "_rn", F.col("_id") - F.shiftleft(F.col("_pid"), 33) + 1
     )
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.select(
         "_pid", F.coalesce(F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
     )
     ranked = local.join(F.broadcast(offsets), "_pid").withColumn("rank", (F.col("_off") + F.col("_rn")).cast("int"))
-    return ranked.withColumn("top500", F.col("rank") <= top_k).drop("_neg", "_pid", "_rn", "_off")
+    return ranked.withColumn("top500", F.col("rank") <= top_k).drop("_neg", "_pid", "_rn", "_off", "_id")
 
 
 def top_summary(ranked: DataFrame) -> DataFrame:

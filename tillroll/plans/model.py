@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -201,12 +202,23 @@ def roi_estimate(spark: SparkSession, folder: str, params: RetentionParams = DEF
     return models.roi_estimate(_top500(spark, folder, params), params)
 
 
+def _top_sets(inp: Inputs, params: RetentionParams) -> dict[int, DataFrame]:
+    """The top-list customer ids at END for every sensitivity horizon.
+
+    The horizons are independent jobs (snapshots, forest, ranking), submitted
+    concurrently so their small stages share the cluster.
+    """
+
+    def one(h: int) -> DataFrame:
+        return materialise(score_latest(Snapshots(inp, params, h), inp).where("top500").select("customer_id"))
+
+    hs = list(params.sensitivity_horizons)
+    with ThreadPoolExecutor(max_workers=len(hs)) as pool:
+        return dict(zip(hs, pool.map(one, hs)))
+
+
 def list_overlap(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
-    inp = _inputs(spark, folder)
-    sets = {
-        h: materialise(score_latest(Snapshots(inp, params, h), inp).where("top500").select("customer_id"))
-        for h in params.sensitivity_horizons
-    }
+    sets = _top_sets(_inputs(spark, folder), params)
     main = sets[params.churn_days].withColumn("_main", F.lit(1))
     parts = []
     for h, ids in sets.items():
@@ -227,10 +239,12 @@ def threshold_sensitivity(spark: SparkSession, folder: str, params: RetentionPar
 
 
 def sensitivity_of(inp: Inputs, params: RetentionParams = DEFAULT) -> DataFrame:
-    """The threshold-sensitivity table over prepared inputs (see ``threshold_sensitivity``)."""
-    rows = []
-    per_h = {}
-    for h in params.sensitivity_horizons:
+    """The threshold-sensitivity table over prepared inputs (see ``threshold_sensitivity``).
+
+    Each horizon is an independent set of jobs; they run concurrently.
+    """
+
+    def one(h: int):
         s = Snapshots(inp, params, h)
         train = models.labelled(s.train(tuple(range(params.n_train_snapshots))))
         bt = backtest_scores(s)
@@ -239,17 +253,21 @@ def sensitivity_of(inp: Inputs, params: RetentionParams = DEFAULT) -> DataFrame:
             F.col("captured_pct").alias("risk_captured_pct")
         )
         ids = materialise(score_latest(s, inp).where("top500").select("customer_id"))
-        per_h[h] = ids
         stats = train.agg(F.count(F.lit(1)).alias("train_rows"), F.avg("churn").alias("train_churn_rate"))
-        rows.append((h, stats.crossJoin(auc).crossJoin(risk)))
-    main_ids = per_h[params.churn_days].withColumn("_main", F.lit(1))
+        return materialise(stats.crossJoin(auc).crossJoin(risk)), ids
+
+    hs = list(params.sensitivity_horizons)
+    with ThreadPoolExecutor(max_workers=len(hs)) as pool:
+        results = dict(zip(hs, pool.map(one, hs)))
+    main_ids = results[params.churn_days][1].withColumn("_main", F.lit(1))
     out = None
-    for h, part in rows:
-        ov = per_h[h].join(main_ids, "customer_id", "left").agg(
+    for h in hs:
+        part, ids = results[h]
+        ov = ids.join(main_ids, "customer_id", "left").agg(
             F.count(F.lit(1)).alias("list_size"), F.count("_main").alias("overlap_with_main")
         )
-        one = part.crossJoin(ov).select(F.lit(h).cast("int").alias("horizon"), "*")
-        out = one if out is None else out.unionByName(one)
+        one_row = part.crossJoin(ov).select(F.lit(h).cast("int").alias("horizon"), "*")
+        out = one_row if out is None else out.unionByName(one_row)
     return out
 
 
