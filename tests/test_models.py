@@ -95,3 +95,18 @@ def test_ranked_list_laws(spark, sf001):
     assert (out["rev_at_risk"].diff().dropna() <= 1e-9).all()
     assert out["p_churn"].between(0, 1).all()
     assert out["top500"].sum() == min(500, len(out))
+
+
+def test_global_rank_is_a_total_order_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    # many ties in revenue at risk; the rank must still be 1..n by (risk desc, id asc)
+    df = spark.range(50000).select(
+        F.col("id").alias("customer_id"),
+        F.rand(1).alias("p_churn"),
+        F.floor(F.rand(2) * 20).cast("double").alias("rev90_est"),
+    ).repartition(13)
+    r = models.rank_by_risk(df, 500).toPandas()
+    want = r.sort_values(["rev_at_risk", "customer_id"], ascending=[False, True])
+    assert list(want["rank"]) == list(range(1, len(r) + 1))
+    assert r["top500"].sum() == 500
