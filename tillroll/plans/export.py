@@ -14,7 +14,7 @@ from tillroll.plans import churn, model, rfm
 from tillroll.plans.cleaning import clean_retail_lines
 from tillroll.plans.common import clean_table
 from tillroll.plans.star import STAR_TABLES, build_star
-from tillroll.session import new_run_folder
+from tillroll.session import materialise, new_run_folder
 from tillroll.sources import tables
 from tillroll.sources.sinks import export_csv, require_tables, save_table
 
@@ -28,7 +28,7 @@ def _customer_inputs(spark: SparkSession, folder: str, params: RetentionParams):
 
 def bi_customer(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
     clean, inp, scores = _customer_inputs(spark, folder, params)
-    points = rfm.clusters.standardised_points(rfm.scores_at_end(clean)).persist()
+    points = materialise(rfm.clusters.standardised_points(rfm.scores_at_end(clean)))
     segments = rfm.segment_table(rfm.labelled_customers(points, params), clean)
     return report.bi_customer(star.dim_customer(clean), segments, scores)
 

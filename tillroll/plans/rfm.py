@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import clusters, rfm, star
 from tillroll.params import DEFAULT, RetentionParams
 from tillroll.plans.common import clean_lines, clean_table, with_clean
-from tillroll.session import new_run_folder
+from tillroll.session import materialise, new_run_folder
 from tillroll.sources import tables
 from tillroll.sources.sinks import save_table
 
@@ -83,7 +83,7 @@ def labelled_customers(points: DataFrame, params: RetentionParams) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, folder: str, params: RetentionParams) -> DataFrame:
-    points = _points(spark, folder).persist()
+    points = materialise(_points(spark, folder))
     return labelled_customers(points, params)
 
 
