@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.ranking import with_quintile
+from tillroll.functions.ranking import quintile_score, value_ranks
 from tillroll.params import SEGMENTS
 from tillroll.session import materialise
 
@@ -88,11 +88,28 @@ def segment_of(r: Column, fm: Column) -> Column:
 
 
 def score(values: DataFrame, groups: Sequence[str] = ("ref_day",)) -> DataFrame:
-    """Quintile scores r, f, m among the customers of each group, fm and the segment."""
+    """Quintile scores r, f, m among the customers of each group, fm and the segment.
+
+    The three values are ranked in one pass over a long (customer, measure,
+    value) table; recency enters negated, so ascending ranks score the most
+    recent customers highest.
+    """
     groups = list(groups)
-    scored = with_quintile(values, "recency", "r", groups, descending=True)
-    scored = with_quintile(scored, "frequency", "f", groups)
-    scored = with_quintile(scored, "monetary", "m", groups)
+    measures = F.array(
+        F.struct(F.lit("r").alias("_k"), (-F.col("recency").cast("double")).alias("_v")),
+        F.struct(F.lit("f").alias("_k"), F.col("frequency").cast("double").alias("_v")),
+        F.struct(F.lit("m").alias("_k"), F.col("monetary").cast("double").alias("_v")),
+    )
+    long = values.select(*groups, "customer_id", F.explode(measures).alias("_p")).select(
+        *groups, "customer_id", "_p._k", "_p._v"
+    )
+    ranks = value_ranks(long, "_v", [*groups, "_k"]).select(
+        *groups, "_k", "_v", quintile_score(F.col("avg_rank"), F.col("n")).alias("_s")
+    )
+    per = long.join(ranks, [*groups, "_k", "_v"]).groupBy(*groups, "customer_id").agg(
+        *[F.max(F.when(F.col("_k") == k, F.col("_s"))).alias(k) for k in ("r", "f", "m")]
+    )
+    scored = values.join(per, [*groups, "customer_id"])
     fm = F.floor((F.col("f") + F.col("m")) / 2.0 + 0.5).cast("int")
     return scored.withColumn("fm", fm).withColumn("segment", segment_of(F.col("r"), F.col("fm")))
 
