@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.frames import components, map_slices, table
-from tillroll.llm.textbatch import shingles, words
+from tillroll.llm.textbatch import distinct, shingles, words
 from tillroll.session import materialise
 
 LEVELS = (1, 2, 4, 8, 16, 32)  # numbers of shared prefix shingles a node may ask for
@@ -52,7 +52,7 @@ def shingle_sets(docs: DataFrame, text: str, size: int, percent: int, whole: boo
         hashes, at = shingles(words(batch.column(text)), size)
         node, need, count, kept = [], [], np.zeros(batch.num_rows, np.int64), []
         for i in range(batch.num_rows):
-            own = np.unique(hashes[at[i] : at[i + 1]])
+            own = distinct(hashes[at[i] : at[i + 1]])
             n = count[i] = len(own)
             node.append(int.from_bytes(hashlib.md5(own.tobytes()).digest()[:8], "little", signed=True) if n else None)
             least = least_overlap(n, percent)
