@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import in_buckets, table
-from tillroll.llm.textbatch import distinct, mix, powers, run_starts, slices, text_bytes
+from tillroll.llm.textbatch import decoded, distinct, joined, mix, pieces, powers, ranges, run_starts, slices, text_bytes
 
 LENGTH = 50
 TRIGGER = 24
@@ -78,11 +78,6 @@ class Phrases:
         return self.data[ranges(self.start[chosen], self.count[chosen] + LENGTH - 1)]
 
 
-def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """start[0], start[0] + 1, ... (size[0] numbers), start[1], ..."""
-    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-
-
 def ids(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return batch.column("doc_id").fill_null(int(NO_ID)).to_numpy(zero_copy_only=False)
 
@@ -94,22 +89,6 @@ def parsed(docs: pa.Table) -> Iterator[tuple[pa.RecordBatch, Phrases]]:
             yield part, Phrases(part.column("text"))
 
 
-def joined(arrays: list[np.ndarray], kind) -> np.ndarray:
-    return np.concatenate(arrays) if arrays else np.zeros(0, kind)
-
-
-def decoded(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), kind) for x in column]
-
-
-def pieces(key: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each part with triggers in it: its number and their indexes, in order of the triggers."""
-    part = (key >> np.uint64(20)) % np.uint64(parts)
-    order = np.lexsort((key, part))
-    cuts = np.flatnonzero(np.diff(part[order])) + 1
-    return ((int(part[x[0]]), x) for x in np.split(order, cuts) if len(x))
-
-
 def trigger_sender(parts: int):
     def send(docs: pa.Table) -> pa.Table:
         seen = []

@@ -127,3 +127,24 @@ def shingles(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         part = w.hashes[np.minimum(begin + i, max(len(w.hashes) - 1, 0))] if len(w.hashes) else np.zeros(0, np.uint64)
         h = np.where(inside, mix(h * BASE + part), h)
     return h, at
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start[0], start[0] + 1, ... (size[0] numbers), start[1], ..."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
+def joined(arrays: list[np.ndarray], kind) -> np.ndarray:
+    return np.concatenate(arrays) if arrays else np.zeros(0, kind)
+
+
+def decoded(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def pieces(key: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each part with keys in it: its number and their indexes, in order of the keys."""
+    part = (key >> np.uint64(20)) % np.uint64(parts)
+    order = np.lexsort((key, part))
+    cuts = np.flatnonzero(np.diff(part[order])) + 1
+    return ((int(part[x[0]]), x) for x in np.split(order, cuts) if len(x))
