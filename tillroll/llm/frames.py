@@ -34,6 +34,12 @@ def map_slices(df: DataFrame, text: str, fn: Callable[[pa.RecordBatch], pa.Recor
     return df.mapInArrow(run, schema)
 
 
+def small(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """``df``, marked for a broadcast if it has no more than ``most`` rows; else Spark joins it by a shuffle."""
+    df = materialise(df)
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def in_buckets(df: DataFrame, text: str, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Adds ``bucket``: a number from a hash of the row, such that buckets hold about ``bucket_bytes`` of text.
 
