@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from tillroll.llm.decontamination import find_items
+from tillroll.llm.decontamination import find_items, without_items
 
 
 def grams(text, n=5):
@@ -29,4 +29,7 @@ def test_equals_brute_force(spark):
     got = [tuple(r) for r in find_items(df, spark.createDataFrame(items, "item_id long, text string")).collect()]
     want = [(d, i, len(grams(t) & grams(x)) / len(grams(x))) for d, t in docs for i, x in items if grams(x) and len(grams(t) & grams(x)) >= 0.8 * len(grams(x))]
     assert len(want) > 80 and sorted(map(str, got)) == sorted(map(str, want))
+    clean = without_items(df, spark.createDataFrame(items, "item_id long, text string"))
+    bad = {t for _, t in docs if any(grams(x) and len(grams(t) & grams(x)) >= 0.8 * len(grams(x)) for _, x in items)}
+    assert clean.columns == df.columns and sorted(map(str, (r[:2] for r in clean.collect()))) == sorted(str(r) for r in docs if r[1] not in bad)
     assert find_items(df.limit(0), df.selectExpr("doc_id as item_id", "text")).count() == find_items(df, df.limit(0), item_id="doc_id").count() == 0

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tillroll.llm.ngram_join import similar_classes
+from tillroll.llm.ngram_join import one_of_each_class, similar_classes
 
 
 def brute_force(rows, size, percent):
@@ -65,3 +65,16 @@ def test_classes_equal_all_pairs(spark, size, percent, seed):
 
 def test_empty_table(spark):
     assert similar_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_of_each_class_stays(spark):
+    rows = near_copies(7)
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as id", "2 as rows")
+    got = one_of_each_class(df)
+    assert got.columns == df.columns
+    classes = brute_force(rows, 5, 80)
+    blank = sum(n == 0 for _, n, _ in classes)
+    want = {c for _, n, c in classes if n and c is not None}
+    stay = [r.doc_id for r in got.collect() if (r.text or "").strip()]
+    assert want <= set(stay) and got.count() >= blank + len(want)
+    assert one_of_each_class(df.union(df)).where("trim(text) like '%w%'").count() == one_of_each_class(df).where("trim(text) like '%w%'").count()

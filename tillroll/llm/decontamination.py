@@ -56,6 +56,14 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", doc_id: st
     return near.select("doc_id", "item_id", held.alias("containment")).where(F.col("containment") >= least)
 
 
+def without_items(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no item, with their columns. The text alone decides; null texts stay."""
+    texts = docs.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    numbered = items.select(F.lit(0).alias("item_id"), F.col(item_text).alias("text"))
+    found = small(find_items(texts, numbered, doc_id="text_key").select(F.col("doc_id").alias("found")).distinct())
+    return docs.join(found, F.xxhash64(docs[text]) == found["found"], "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.frames import components, map_slices, table
+from tillroll.llm.frames import components, map_slices, small, table
 from tillroll.llm.textbatch import distinct, shingles, words
 from tillroll.session import materialise
 
@@ -75,6 +75,16 @@ def multi_match(n: int, percent: int) -> int:
     return min(1 + n // 20, least_overlap(n, percent))
 
 
+def labelled_rows(docs: DataFrame, text: str, doc_id: str, size: int, percent: int) -> DataFrame:
+    """Rows (doc_id, text_key, node, n, class) for all rows of ``docs``; ``node`` and ``class`` are null without shingles."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    members = materialise(shingle_sets(rows, "text", size, percent, whole=False))
+    nodes = materialise(members.where("node is not null").groupBy("node").agg(
+        F.first("n").alias("n"), F.first("need").alias("need"), F.min("text_key").alias("text_key"), F.min("tokens").alias("tokens")))
+    roots = components(similar_links(rows, nodes, size, percent))
+    return members.drop("tokens", "need").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
+
+
 def similar_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
     """The class of every document under links between similar shingle sets.
 
@@ -84,19 +94,31 @@ def similar_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     part, and a class of such rows only has a null ``component_id``. Other
     columns of ``docs`` are not read.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    members = materialise(shingle_sets(rows, "text", size, percent, whole=False))
-    nodes = members.where("node is not null").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("need").alias("need"), F.min("text_key").alias("text_key"), F.min("tokens").alias("tokens"))
-    nodes = materialise(nodes)
-    links = similar_links(rows, nodes, size, percent)
-    roots = components(links)
-    labelled = members.drop("tokens", "text_key", "need").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
+    labelled = labelled_rows(docs, text, doc_id, size, percent)
     least = labelled.where("node is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(least, "class", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def one_of_each_class(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class, the one with the smallest id stays.
+
+    A row without an id stays only if its whole class has none. Of rows that
+    repeat id and text one stays. Texts without words have no duplicates and
+    all stay. The columns are those of ``docs``.
+    """
+    labelled = materialise(labelled_rows(docs, text, doc_id, size, percent).withColumn("unnamed", F.col("doc_id").isNull()))
+    chosen = labelled.where("node is not null").groupBy("class", "unnamed", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    chosen = chosen.groupBy("class").agg(F.min(F.struct("unnamed", "doc_id", "text_key", "rows")).alias("kept"))
+    blank = labelled.where("node is null").select("doc_id", "text_key", F.lit(1).alias("rows")).distinct()
+    kept = small(chosen.select("kept.doc_id", "kept.text_key", "kept.rows").union(blank))
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = docs.select(whole, docs[doc_id].alias("id"), F.xxhash64(text).alias("key"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    repeated = rows.where("rows > 1").dropDuplicates(["id", "key"])
+    return rows.where("rows = 1").union(repeated).select("row.*")
+
+
 def similar_links(rows: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes that connect exactly the nodes connected by all similar pairs."""
     prefix = nodes.select("node", "need", F.explode("tokens").alias("token"))

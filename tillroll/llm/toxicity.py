@@ -299,15 +299,24 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows:
     return train(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy(), rate)
 
 
-def score(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
-    """Adds ``score``: how likely each whole text is toxic (0 without words). Other columns pass unchanged."""
+def score(docs: DataFrame, net: Network, text: str = "text", out: str = "score") -> DataFrame:
+    """Adds the column ``out``: how likely each whole text is toxic (0 without words).
+
+    A column that has this name already is replaced; others pass unchanged.
+    """
+    docs = docs.drop(out)
     weights = docs.sparkSession.sparkContext.broadcast(net)  # about 3 MB, whatever the corpus
     names = docs.columns
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights.value.scores(batch.column(text)))], [*names, "score"])
+        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights.value.scores(batch.column(text)))], [*names, out])
+
+    return map_slices(docs, text, run, T.StructType([*docs.schema, T.StructField(out, T.DoubleType())]))
+
 
-    return map_slices(docs, text, run, T.StructType([*docs.schema, T.StructField("score", T.DoubleType())]))
+def without_toxic(docs: DataFrame, net: Network) -> DataFrame:
+    """The rows of ``docs`` below the toxicity threshold, with their columns."""
+    return score(docs, net, out="toxicity of the text").where(F.col("toxicity of the text") < THRESHOLD).drop("toxicity of the text")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
