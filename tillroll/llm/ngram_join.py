@@ -78,11 +78,10 @@ def multi_match(n: int, percent: int) -> int:
 def labelled_rows(docs: DataFrame, text: str, doc_id: str, size: int, percent: int) -> DataFrame:
     """Rows (doc_id, text_key, node, n, class) for all rows of ``docs``; ``node`` and ``class`` are null without shingles."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    members = materialise(shingle_sets(rows, "text", size, percent, whole=False))
-    nodes = materialise(members.where("node is not null").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("need").alias("need"), F.min("text_key").alias("text_key"), F.min("tokens").alias("tokens")))
-    roots = components(similar_links(rows, nodes, size, percent))
-    return members.drop("tokens", "need").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
+    prefixes = shingle_sets(rows, "text", size, percent, whole=False)
+    members = materialise(prefixes.drop("tokens"))
+    roots = components(similar_links(rows, prefixes, members, size, percent))
+    return members.drop("need").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
 
 
 def similar_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
@@ -119,12 +118,16 @@ def one_of_each_class(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     return rows.where("rows = 1").union(repeated).select("row.*")
 
 
-def similar_links(rows: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between nodes that connect exactly the nodes connected by all similar pairs."""
-    prefix = nodes.select("node", "need", F.explode("tokens").alias("token"))
-    common = prefix.groupBy("token").count().where("count > 1").select("token")
-    near = prefix.join(common, "token").groupBy("node", "need").agg(F.count("*").alias("hits")).where("hits >= need")
-    keys = near.join(nodes.select("node", "text_key"), "node").select("text_key").distinct()
+def similar_links(rows: DataFrame, prefixes: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes that connect exactly the nodes connected by all similar pairs.
+
+    Prefixes are computed anew for each use: that is cheaper than to store them.
+    """
+    prefix = prefixes.select("node", F.explode("tokens").alias("token"))
+    common = prefix.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("token")
+    nodes = members.groupBy("node").agg(F.first("need").alias("need"), F.min("text_key").alias("text_key"), F.count("*").alias("rows"))
+    hits = prefix.join(common, "token").groupBy("node").agg(F.count("*").alias("hits"))
+    keys = small(hits.join(nodes, "node").where(F.col("hits") >= F.col("need") * F.col("rows")).select("text_key"))
     texts = rows.join(keys, "text_key", "left_semi").groupBy("text_key").agg(F.min("text").alias("text"))
     sets = materialise(shingle_sets(texts, "text", size, percent, whole=True).select("node", "n", "tokens"))
 
@@ -148,9 +151,10 @@ def rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ``alone`` is the share of shingles that only this node has, ``need`` the
     number of prefix shingles a candidate must share.
     """
-    tokens = sets.select("node", "n", F.explode("tokens").alias("token"))
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    found = tokens.join(counts, "token").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("found"))
+    found = tokens.join(counts, "token").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("found"))
+    found = found.join(sets.select("node", "n"), "node")
     least = F.ceil(F.col("n") * percent / 100)
     found = found.withColumn("single", F.col("n") - F.size("found")).where(F.size("found") >= least)
 
