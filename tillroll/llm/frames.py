@@ -43,10 +43,10 @@ def small(df: DataFrame, most: int = 500_000) -> DataFrame:
 def in_buckets(df: DataFrame, text: str, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Adds ``bucket``: a number from a hash of the row, such that buckets hold about ``bucket_bytes`` of text.
 
-    There are at least four buckets for each shuffle partition.
+    There is at least one bucket for each shuffle partition.
     """
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    least = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.withColumn("bucket", F.pmod(F.xxhash64(*df.columns), F.lit(max(least, total // bucket_bytes + 1))))
 
 

@@ -184,12 +184,13 @@ def candidates(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     known = materialise(known.join(mixed, "token"))
     classes = known.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("alone").alias("alone"))
     a, b = classes.alias("a"), classes.alias("b")
-    fits = (F.col("a.least") * percent <= F.col("b.most") * 100) & (F.col("b.least") * percent <= F.col("a.most") * 100)
+    # shingles of one side only can't be shared, which bounds the overlap of a pair
+    most = F.least(F.col("a.most") * (1 - F.col("a.alone")), F.col("b.most") * (1 - F.col("b.alone"))) + 0.01
+    fits = most * (100 + percent) >= (F.col("a.least") + F.col("b.least")) * percent
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root")) & fits)
     pairs = pairs.select(F.col("a.token").alias("token"), F.col("a.root").alias("ra"), F.col("b.root").alias("rb"))
     x = known.select("token", F.col("root").alias("ra"), F.col("node").alias("a"), F.col("n").alias("na"), F.col("need").alias("wa"), F.col("alone").alias("ua"))
     y = known.select("token", F.col("root").alias("rb"), F.col("node").alias("b"), F.col("n").alias("nb"), F.col("need").alias("wb"), F.col("alone").alias("ub"))
-    # shingles of one side only can't be shared, which bounds the overlap of a pair
     most = F.least(F.col("na") * (1 - F.col("ua")), F.col("nb") * (1 - F.col("ub"))) + 0.01
     able = most * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
     met = pairs.join(x, ["token", "ra"]).join(y, ["token", "rb"]).where(able)

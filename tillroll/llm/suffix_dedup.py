@@ -40,21 +40,35 @@ BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 MANY = np.uint64(1)  # the lowest bit of a trigger's hash says that several documents have it
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_VALUE[data] * powers("up", len(data)), out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, start: np.ndarray, length) -> np.ndarray:
+    return mix((sums[start + length] - sums[start]) * powers("down", len(sums))[start])
+
+
+def content_hashes(text: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hashes of strings of the given sizes that follow one another in ``text``."""
+    return range_hashes(prefix_sums(text), np.cumsum(size) - size, size)
+
+
 class Phrases:
     """Phrases of a slice of texts: row, trigger hash, first passage, number of passages, content hash."""
 
     def __init__(self, texts: pa.Array):
         self.data, self.at = text_bytes(texts)
         n = len(self.data)
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(BYTE_VALUE[self.data] * powers("up", n), out=self.sums[1:])
+        self.sums = prefix_sums(self.data)
         size = np.maximum(np.diff(self.at) - LENGTH + 1, 0)
         starts = np.repeat(self.at[:-1] - np.cumsum(size) + size, size) + np.arange(size.sum())
         if not len(starts):
             self.row = self.start = self.count = np.zeros(0, np.int64)
             self.trigger = self.content = np.zeros(0, np.uint64)
             return
-        rolling = self.hashes(np.arange(n - TRIGGER + 1), TRIGGER)
+        rolling = range_hashes(self.sums, np.arange(n - TRIGGER + 1), TRIGGER)
         # order by hash, then position: the leftmost of equal hashes
         least = (rolling >> np.uint64(32) << np.uint64(32)) | np.arange(len(rolling), dtype=np.uint64)
         width, wanted = 1, LENGTH - TRIGGER + 1
@@ -68,10 +82,7 @@ class Phrases:
         self.count = np.diff(np.append(new, len(starts)))
         self.trigger = rolling[owner[new]] & ~MANY
         self.row = np.searchsorted(self.at, self.start, "right") - 1
-        self.content = self.hashes(self.start, self.count + LENGTH - 1)
-
-    def hashes(self, start: np.ndarray, length) -> np.ndarray:
-        return mix((self.sums[start + length] - self.sums[start]) * powers("down", len(self.sums))[start])
+        self.content = range_hashes(self.sums, self.start, self.count + LENGTH - 1)
 
     def bytes_of(self, chosen: np.ndarray) -> np.ndarray:
         """The bytes of the chosen phrases, one after another."""
@@ -151,9 +162,9 @@ def phrase_sender(parts: int):
             bucket = docs.column("bucket")[0].as_py()
             for part, x in pieces(trigger[at], parts):
                 y = at[x]
-                rows.append({"part": part, "bucket": bucket, "content": content[y].tobytes(), "count": count[y].astype(np.uint8).tobytes(),
+                rows.append({"part": part, "bucket": bucket, "count": count[y].astype(np.uint8).tobytes(),
                              "least": least[y].tobytes(), "most": most[x].tobytes(), "text": text[ranges(begin[y], count[y] + LENGTH - 1)].tobytes()})
-        blob = [(c, pa.binary()) for c in ("content", "count", "least", "most", "text")]
+        blob = [(c, pa.binary()) for c in ("count", "least", "most", "text")]
         return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("bucket", pa.int64()), *blob]))
 
     return send
@@ -175,12 +186,14 @@ def suffix_groups(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
 
 def first_holders(sent: pa.Table) -> pa.Table:
     """For each bucket's phrases, the smallest id of a document that holds each of their passages."""
-    blobs = {c: decoded(sent.column(c), k) for c, k in (("content", np.uint64), ("count", np.uint8), ("least", np.int64), ("most", np.int64), ("text", np.uint8))}
-    content, count, least, text = (np.concatenate(blobs[c]) for c in ("content", "count", "least", "text"))
+    blobs = {c: decoded(sent.column(c), k) for c, k in (("count", np.uint8), ("least", np.int64), ("most", np.int64), ("text", np.uint8))}
+    count, least, text = (np.concatenate(blobs[c]) for c in ("count", "least", "text"))
     count = count.astype(np.int64)
+    content = content_hashes(text, count + LENGTH - 1)
     order = np.lexsort((least, content))
     first = order[run_starts(content[order])]  # the dictionary
     begin = np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1)
+    own_phrases = np.split(content, np.cumsum([len(x) for x in blobs["count"]])[:-1])
     at = ranges(begin[first], count[first])
     suffixes, groups = suffix_groups(text, at)
     least = np.repeat(least[first], count[first])[suffixes]
@@ -189,7 +202,7 @@ def first_holders(sent: pa.Table) -> pa.Table:
     where = np.cumsum(count[first]) - count[first]
     earliest = np.minimum.reduceat(holder, where)
     rows = []
-    for bucket, own, most in zip(sent.column("bucket"), blobs["content"], blobs["most"]):
+    for bucket, own, most in zip(sent.column("bucket"), own_phrases, blobs["most"]):
         x = np.searchsorted(content[first], own)
         x, own = x[earliest[x] < most], own[earliest[x] < most]
         if len(x):
@@ -243,12 +256,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     rows = in_buckets(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "text")
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blobs = "content binary, count binary"
     triggers = rows.groupBy("bucket").applyInArrow(trigger_sender(parts), "part long, bucket long, triggers binary")
     shared = triggers.groupBy("part").applyInArrow(shared_triggers, "bucket long, shared binary")
     phrases = rows.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
-        phrase_sender(parts), f"part long, bucket long, {blobs}, least binary, most binary, text binary")
-    holders = phrases.groupBy("part").applyInArrow(first_holders, f"bucket long, {blobs}, holder binary")
+        phrase_sender(parts), "part long, bucket long, count binary, least binary, most binary, text binary")
+    holders = phrases.groupBy("part").applyInArrow(first_holders, "bucket long, content binary, count binary, holder binary")
     return rows.groupBy("bucket").cogroup(holders.groupBy("bucket")).applyInArrow(
         remover(keep_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
