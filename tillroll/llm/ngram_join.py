@@ -11,14 +11,15 @@ least ``percent`` / 100. The join finds every link that decides a class:
    other node has can't match, but takes a place in the prefix. For each node
    the prefix is lengthened (a larger ``l``) while that lowers its estimated
    number of candidates; a candidate must then share ``l`` of the shingles.
-3. Each node is first compared with its most likely centre, which joins a
-   large group of near copies by as many comparisons as it has members. Only
+3. Each node is first compared with its most likely centres, which joins a
+   large group of near copies by a few comparisons for each member. Only
    candidates that are still in different classes are compared after that.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -132,13 +133,16 @@ def similar_links(rows: DataFrame, prefixes: DataFrame, members: DataFrame, size
     sets = materialise(shingle_sets(texts, "text", size, percent, whole=True).select("node", "n", "tokens"))
 
     entries = materialise(rare_prefixes(sets, percent))
-    centre = Window.partitionBy("node").orderBy(F.desc("hits"), "hub")
-    hubs = entries.groupBy("token").agg(F.min(F.struct("alone", "node")).alias("hub")).select("token", "hub.node")
-    hubs = hubs.withColumnRenamed("node", "hub")
+    # centres among all sizes, and among sizes near enough to link, in two overlapping series of ranges
+    width = -math.log(percent / 100) / 2
+    ranges = [F.floor(F.log("n") / width + x) * 2 + i for i, x in enumerate((0, 0.5))]
+    ranged = entries.withColumn("range", F.explode(F.array(F.lit(-1).cast("long"), *ranges)))
+    hubs = ranged.groupBy("token", "range").agg(F.min(F.struct("alone", "node")).alias("hub")).select("token", "range", F.col("hub.node").alias("hub"))
+    centre = Window.partitionBy("node", "range").orderBy(F.desc("hits"), "hub")
     first = (
-        entries.join(hubs, "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("hits"))
+        ranged.join(hubs, ["token", "range"]).where("node <> hub").groupBy("node", "range", "hub").agg(F.count("*").alias("hits"))
         .withColumn("rank", F.row_number().over(centre)).where("rank = 1")
-        .select(F.col("hub").alias("a"), F.col("node").alias("b"))
+        .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     )
     links = materialise(similar_pairs(first, sets, percent))
     rest = materialise(similar_pairs(candidates(entries, components(links), percent), sets, percent))

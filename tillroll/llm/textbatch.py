@@ -109,6 +109,17 @@ def words(texts: pa.Array) -> Words:
     return Words(data, h, s, e, np.searchsorted(s, at))
 
 
+def words_by_slice(texts: pa.Array) -> Words:
+    """The same as ``words``, with working memory for one slice at a time."""
+    parts = [words(texts.slice(a, b - a)) for a, b in slices(texts)] or [words(texts)]
+    bytes_before = np.cumsum([0, *(len(p.data) for p in parts)])
+    words_before = np.cumsum([0, *(len(p.hashes) for p in parts)])
+    return Words(
+        np.concatenate([p.data for p in parts]), np.concatenate([p.hashes for p in parts]),
+        np.concatenate([p.starts + n for p, n in zip(parts, bytes_before)]), np.concatenate([p.ends + n for p, n in zip(parts, bytes_before)]),
+        np.concatenate([[0], *(p.first[1:] + n for p, n in zip(parts, words_before))]))
+
+
 def shingles(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of n words inside a text, and the offsets of the texts in them.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.frames import map_slices, table
-from tillroll.llm.textbatch import LOWER, Words, distinct, run_starts, slices, words
+from tillroll.llm.textbatch import LOWER, Words, distinct, run_starts, slices, words, words_by_slice
 
 WINDOW, STRIDE = 32, 24
 WIDTH, HIDDEN, POOL = 8, 8, 8
@@ -217,7 +217,9 @@ def train(texts: pa.Array, toxic: np.ndarray, rate: float) -> Network:
     logit, label = np.zeros(0), np.zeros(0)
     if len(distinct(toxic[aside])) == 2:
         net = learn(texts.filter(pa.array(~aside)), toxic[~aside])
-        logit, text = net.window_logits(texts.filter(pa.array(aside)))
+        rest = texts.filter(pa.array(aside))
+        found = [(a, *net.window_logits(rest.slice(a, b - a))) for a, b in slices(rest)]
+        logit, text = np.concatenate([x for _, x, _ in found]), np.concatenate([a + t for a, _, t in found])
         first = np.flatnonzero(run_starts(text))
         logit, label = np.maximum.reduceat(logit, first).astype(np.float64), toxic[aside][text[first]]
     if len(distinct(label)) < 2:
@@ -235,7 +237,7 @@ def learn(texts: pa.Array, toxic: np.ndarray, steps: int = 150, seed: int = 1) -
     documents give their worst and a random one.
     """
     rnd, net = np.random.default_rng(seed), Network(seed)
-    w = words(texts)
+    w = words_by_slice(texts)
     at, text = windows(w)
     x = inputs(w)
     hint = seed_vectors(net, x, w, toxic.astype(np.int64))
