@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import LINE_COLUMNS
-
 # The header line of every export file, as written by the exporting system.
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 BOM = "﻿"
-FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field, of a line with a comma put before it; possessive, so long quoted fields need no stack.
+FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 REASONS = ("field_count", "quantity", "invoice_date", "price", "customer_id")
 
 
@@ -34,10 +33,10 @@ def _field(i: int) -> Column:
 
 def _timestamp(text: Column) -> Column:
     def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).cast("int")
+        return F.substring(text, start, length).try_cast("int")
 
     return F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)")
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).try_cast("decimal(16,6)")
     )
 
 
@@ -48,7 +47,7 @@ def classify(export: DataFrame) -> DataFrame:
         "file_name", "line_no", "line",
         (stripped == HEADER).alias("_header"),
         (F.col("line") == "").alias("_empty"),
-        F.regexp_extract_all(F.col("line"), F.lit(FIELD), 1).alias("_fields"),
+        F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(FIELD), 1).alias("_fields"),
     )
     fields = split.select("*", *[_field(i).alias(f"_f{i}") for i in range(8)])
     qty, date, price, cust = F.col("_f3"), F.col("_f4"), F.col("_f5"), F.col("_f6")
@@ -78,10 +77,10 @@ def parsed_lines(classified: DataFrame) -> DataFrame:
         F.col("_f0").alias("invoice"),
         F.col("_f1").alias("stock_code"),
         empty_null("_f2").alias("description"),
-        F.col("_f3").cast("bigint").alias("quantity"),
+        F.col("_f3").try_cast("bigint").alias("quantity"),
         F.col("_ts").alias("invoice_date"),
-        F.col("_f5").cast("double").alias("price"),
-        empty_null("_f6").cast("double").cast("bigint").alias("customer_id"),
+        F.col("_f5").try_cast("double").alias("price"),
+        empty_null("_f6").try_cast("double").cast("bigint").alias("customer_id"),
         F.col("_f7").alias("country"),
         "file_name",
         "line_no",
@@ -91,7 +90,3 @@ def parsed_lines(classified: DataFrame) -> DataFrame:
 def rejects(classified: DataFrame) -> DataFrame:
     """Lines that are neither skipped nor parsed, with the first failing check."""
     return classified.where(F.col("kind") == "bad").select("file_name", "line_no", "line", "reason")
-
-
-def as_raw_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.select(*LINE_COLUMNS)

@@ -114,6 +114,7 @@ def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("mode", "PERMISSIVE")
         .csv(path)
