@@ -34,8 +34,12 @@ def bi_customer(spark: SparkSession, folder: str, params: RetentionParams = DEFA
 
 
 def top_report(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
+    """The contact list, checked for its number of rows and the order of its ranks."""
     clean, _, scores = _customer_inputs(spark, folder, params)
-    return report.top_report(scores, star.dim_customer(clean), tables.segment_actions(spark, folder))
+    scores = materialise(scores)
+    top = materialise(report.top_report(scores, star.dim_customer(clean), tables.segment_actions(spark, folder)))
+    report.check_top_report(top, scores.count(), params.top_k)
+    return top
 
 
 def top_by_segment(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:

@@ -8,9 +8,9 @@ from tillroll.operators import reports, star
 from tillroll.params import DEFAULT
 from tillroll.plans.common import clean_lines, clean_table, sql_round, with_clean
 from tillroll.plans.cleaning import clean_retail_lines
-from tillroll.session import new_run_folder
+from tillroll.session import materialise, new_run_folder
 from tillroll.sources import tables
-from tillroll.sources.sinks import save_table, table_counts
+from tillroll.sources.sinks import export_csv, save_table, table_counts
 
 # mean price in cents, rounded half up, in integer arithmetic on micro-units
 R_AVG = (
@@ -109,9 +109,12 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_revenue(fact_sales(spark, folder))
 
 
-def monthly_overview(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_overview(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Monthly figures, also written as a CSV folder below ``out`` (by default a new run folder)."""
     clean = clean_table(spark, folder)
-    return reports.monthly_overview(star.fact_sales(clean), star.dim_date(clean))
+    overview = materialise(reports.monthly_overview(star.fact_sales(clean), star.dim_date(clean)))
+    export_csv(overview, out or new_run_folder(spark, "report"), "monthly_overview", single_file=True)
+    return overview
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,9 +137,13 @@ def cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cohort_counts(star.fact_sales(clean), star.dim_customer(clean))
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Cohort retention, checked to start at 100 % and written as a CSV folder below ``out`` (by default a new run folder)."""
     clean = clean_table(spark, folder)
-    return reports.cohort_retention(star.fact_sales(clean), star.dim_customer(clean), DEFAULT.max_cohort_months)
+    retention = materialise(reports.cohort_retention(star.fact_sales(clean), star.dim_customer(clean), DEFAULT.max_cohort_months))
+    reports.assert_cohort_month0(retention)
+    export_csv(retention, out or new_run_folder(spark, "report"), "cohort_retention", single_file=True)
+    return retention
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
