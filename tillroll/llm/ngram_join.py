@@ -10,7 +10,8 @@ least ``percent`` / 100. The join finds every link that decides a class:
 2. The shingles of the nodes left are ordered by rarity. A shingle that no
    other node has can't match, but takes a place in the prefix. For each node
    the prefix is lengthened (a larger ``l``) while that lowers its estimated
-   number of candidates; a candidate must then share ``l`` of the shingles.
+   number of candidates; a candidate must then share ``l`` of the shingles, and
+   so many that enough can be left behind the prefix that ends first.
 3. Each node is first compared with its most likely centres, which joins a
    large group of near copies by a few comparisons for each member. Only
    candidates that are still in different classes are compared after that.
@@ -150,10 +151,11 @@ def similar_links(rows: DataFrame, prefixes: DataFrame, members: DataFrame, size
 
 
 def rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows (node, n, alone, need, token): the shared shingles in each node's prefix, rarest first.
+    """Rows (node, n, alone, need, end, behind, token): the shared shingles in each node's prefix, rarest first.
 
     ``alone`` is the share of shingles that only this node has, ``need`` the
-    number of prefix shingles a candidate must share.
+    number of prefix shingles a candidate must share, ``end`` the last of the
+    prefix in the common order and ``behind`` the number of shingles after it.
     """
     tokens = sets.select("node", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
@@ -172,9 +174,10 @@ def rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     best = F.array_min(F.array(*[F.struct(F.coalesce(cost(k), F.lit(float("inf"))).alias("cost"), F.lit(k).alias("need")) for k in LEVELS]))
     chosen = found.withColumn("need", best["need"])
     picked = F.coalesce(*[F.when(F.col("need") == k, length(k)) for k in LEVELS])
-    return chosen.select(
-        "node", "n", "need", (F.col("single") / F.col("n")).alias("alone"), F.explode(F.slice("found", 1, picked)).alias("x")
-    ).select("node", "n", "need", "alone", F.col("x.token").alias("token"))
+    chosen = chosen.withColumn("prefix", F.slice("found", 1, picked)).select(
+        "node", "n", "need", (F.col("single") / F.col("n")).alias("alone"), F.get("prefix", F.size("prefix") - 1).alias("end"),
+        (F.size("found") - F.size("prefix")).alias("behind"), F.explode("prefix").alias("x"))
+    return chosen.select("node", "n", "need", "alone", "end", "behind", F.col("x.token").alias("token"))
 
 
 def candidates(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -193,12 +196,18 @@ def candidates(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     fits = most * (100 + percent) >= (F.col("a.least") + F.col("b.least")) * percent
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root")) & fits)
     pairs = pairs.select(F.col("a.token").alias("token"), F.col("a.root").alias("ra"), F.col("b.root").alias("rb"))
-    x = known.select("token", F.col("root").alias("ra"), F.col("node").alias("a"), F.col("n").alias("na"), F.col("need").alias("wa"), F.col("alone").alias("ua"))
-    y = known.select("token", F.col("root").alias("rb"), F.col("node").alias("b"), F.col("n").alias("nb"), F.col("need").alias("wb"), F.col("alone").alias("ub"))
+    x, y = (
+        known.select("token", F.col("root").alias("r" + s), F.col("node").alias(s), F.col("n").alias("n" + s), F.col("need").alias("w" + s),
+                     F.col("alone").alias("u" + s), F.struct("end", "behind").alias("e" + s))
+        for s in "ab")
     most = F.least(F.col("na") * (1 - F.col("ua")), F.col("nb") * (1 - F.col("ub"))) + 0.01
     able = most * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
     met = pairs.join(x, ["token", "ra"]).join(y, ["token", "rb"]).where(able)
-    return met.groupBy("a", "b").agg(F.count("*").alias("hits"), F.first(F.least("wa", "wb")).alias("need")).where("hits >= need").select("a", "b")
+    # what the prefix that ends first shares with the other set lies in the other prefix too, so only shingles behind it can add to the hits
+    behind = F.least("ea", "eb")["behind"]
+    missing = F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent)) - behind
+    need = F.greatest(F.least("wa", "wb"), missing)
+    return met.groupBy("a", "b").agg(F.count("*").alias("hits"), F.first(need).alias("need")).where("hits >= need").select("a", "b")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
