@@ -28,18 +28,12 @@ Spark reuses the partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip, strip_upper
 from tillroll.sources.tables import LINE_COLUMNS
 
-# Upper bound on the rows of the service-code table that are inlined into the
-# filter expression; a larger table is a data error.
-MAX_SERVICE_CODES = 10_000
-
 MATCH_KEY = ("customer_id", "stock_code", "match_qty")
 # Order of events inside a key; sales (kind 0) come before cancels (kind 1).
 EVENT_ORDER = ("invoice_date", "kind", "invoice", "price", "description", "country")
@@ -49,29 +43,20 @@ CLEAN_COLUMNS = [
     "invoice_day", "price", "total_price", "customer_id", "country",
 ]
 
-ServiceRule = Callable[[Column], Column]
-
 
-def service_code_rule(codes: DataFrame) -> ServiceRule:
-    """Predicate builder for service (non-product) codes.
+def mark_service_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Adds ``is_service``: whether the line's stock code is a service (non-product) code; null without a code.
 
-    ``codes`` has columns code and match_kind ('exact' or 'pattern'). The table
-    is small and does not grow with the data; its size is checked before it
-    is inlined as literals (a hash set and compiled patterns in generated code).
+    ``codes`` has the columns code and match_kind: 'exact' codes are joined by
+    equality, 'pattern' codes are regular expressions for the whole stock code.
+    The table may have any size; Spark broadcasts it while it is small.
     """
-    rows = codes.select("code", "match_kind").limit(MAX_SERVICE_CODES + 1).collect()
-    if len(rows) > MAX_SERVICE_CODES:
-        raise ValueError(f"service code table larger than {MAX_SERVICE_CODES} rows")
-    exact = sorted({r["code"] for r in rows if r["match_kind"] == "exact" and r["code"] is not None})
-    patterns = sorted({r["code"] for r in rows if r["match_kind"] == "pattern" and r["code"] is not None})
-
-    def is_service(code: Column) -> Column:
-        cond = code.isin(*exact) if exact else F.lit(False)
-        for p in patterns:
-            cond = cond | code.rlike(f"^(?:{p})$")
-        return cond
-
-    return is_service
+    exact = codes.where("match_kind = 'exact'").select(F.col("code").alias("_service")).distinct()
+    # one expression for all patterns, read once per query; (?!) matches nothing
+    pattern = F.coalesce(F.concat(F.lit("^(?:"), F.string_agg(F.concat(F.lit("(?:"), "code", F.lit(")")), "|"), F.lit(")$")), F.lit("(?!)"))
+    pattern = codes.where("match_kind = 'pattern'").agg(pattern).scalar()
+    found = F.col("_service").isNotNull() | F.regexp_like(F.col("stock_code"), pattern)
+    return lines.join(exact, F.col("stock_code") == F.col("_service"), "left").select(*[lines[c] for c in lines.columns], found.alias("is_service"))
 
 
 def normalise_keys(raw: DataFrame) -> DataFrame:
@@ -81,15 +66,15 @@ def normalise_keys(raw: DataFrame) -> DataFrame:
     )
 
 
-def _rule_columns(is_service: ServiceRule) -> dict[str, Column]:
-    """Per-row rule results on normalised lines.
+def _rule_columns() -> dict[str, Column]:
+    """Per-row rule results on normalised lines with ``is_service``.
 
     ``flag_*`` are the independent violation flags of the audit (zero quantity
     is not a return there); ``first_step`` is the first cleaning step (1-4)
     that drops the row, null if the row survives steps 1-4.
     """
     is_cancel_invoice = F.col("invoice").startswith("C")
-    service = is_service(F.col("stock_code"))
+    service = F.col("is_service")
     passes_sale = F.coalesce((F.col("quantity") > 0) & ~is_cancel_invoice, F.lit(False))
     passes_price = F.coalesce(F.col("price") > 0, F.lit(False))
     return {
@@ -105,10 +90,10 @@ def _rule_columns(is_service: ServiceRule) -> dict[str, Column]:
     }
 
 
-def violation_counts(raw: DataFrame, is_service: ServiceRule) -> DataFrame:
+def violation_counts(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Raw lines violating each rule on its own, before any filtering (one row)."""
-    rules = _rule_columns(is_service)
-    return normalise_keys(raw).agg(
+    rules = _rule_columns()
+    return mark_service_codes(normalise_keys(raw), service_codes).agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(rules["flag_null_customer"]).alias("null_customer"),
         F.count_if(rules["flag_return"]).alias("returns"),
@@ -117,14 +102,14 @@ def violation_counts(raw: DataFrame, is_service: ServiceRule) -> DataFrame:
     )
 
 
-def match_cancellations(raw: DataFrame, is_service: ServiceRule) -> DataFrame:
+def match_cancellations(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Sale lines surviving steps 1-5, each with its matched cancel if any.
 
     Columns: the eight raw columns (keys normalised), ``cancelled`` and the
     ``cancel_invoice`` / ``cancel_date`` of the cancel that removed the sale.
     """
-    rules = _rule_columns(is_service)
-    norm = normalise_keys(raw).select(
+    rules = _rule_columns()
+    norm = mark_service_codes(normalise_keys(raw), service_codes).select(
         *LINE_COLUMNS, rules["first_step"].alias("first_step"), rules["is_cancel"].alias("is_cancel")
     )
     # One scan: sale candidates (kind 0) and cancels (kind 1) are disjoint
@@ -180,9 +165,9 @@ def clean_from_matched(matched: DataFrame) -> DataFrame:
     return finalise(matched.where(~F.col("cancelled")))
 
 
-def clean_lines(raw: DataFrame, is_service: ServiceRule) -> DataFrame:
+def clean_lines(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Kept sale lines with derived columns (the clean table, lazily)."""
-    return clean_from_matched(match_cancellations(raw, is_service))
+    return clean_from_matched(match_cancellations(raw, service_codes))
 
 
 def cancelled_sales(matched: DataFrame) -> DataFrame:
@@ -204,15 +189,15 @@ STEP_LABELS = (
 )
 
 
-def cleaning_log(raw: DataFrame, matched: DataFrame, is_service: ServiceRule) -> DataFrame:
+def cleaning_log(raw: DataFrame, matched: DataFrame, service_codes: DataFrame) -> DataFrame:
     """Audit waterfall: per step the independent flag count, rows removed and remaining.
 
     Built from two one-row aggregates (raw rules, matched sales), unfolded into
     seven rows with ``stack``; nothing is collected.
     """
-    rules = _rule_columns(is_service)
+    rules = _rule_columns()
     fs = rules["first_step"]
-    raw_agg = normalise_keys(raw).agg(
+    raw_agg = mark_service_codes(normalise_keys(raw), service_codes).agg(
         F.count(F.lit(1)).alias("n0"),
         *[F.count_if(fs == i).alias(f"r{i}") for i in range(1, 5)],
         F.count_if(rules["flag_null_customer"]).alias("f1"),

@@ -9,13 +9,9 @@ from tillroll.session import materialise
 from tillroll.sources import tables
 
 
-def service_rule(spark: SparkSession, folder: str) -> cleaning.ServiceRule:
-    return cleaning.service_code_rule(tables.service_codes(spark, folder))
-
-
 def matched_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales surviving cleaning steps 1-5 with their cancellation match."""
-    return cleaning.match_cancellations(tables.retail_lines(spark, folder), service_rule(spark, folder))
+    return cleaning.match_cancellations(tables.retail_lines(spark, folder), tables.service_codes(spark, folder))
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
