@@ -52,10 +52,10 @@ def mark_service_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
     The table may have any size; Spark broadcasts it while it is small.
     """
     exact = codes.where("match_kind = 'exact'").select(F.col("code").alias("_service")).distinct()
-    # one expression for all patterns, read once per query; (?!) matches nothing
+    # one expression for all patterns, so it is compiled once; (?!) matches nothing
     pattern = F.coalesce(F.concat(F.lit("^(?:"), F.string_agg(F.concat(F.lit("(?:"), "code", F.lit(")")), "|"), F.lit(")$")), F.lit("(?!)"))
-    pattern = codes.where("match_kind = 'pattern'").agg(pattern).scalar()
-    found = F.col("_service").isNotNull() | F.regexp_like(F.col("stock_code"), pattern)
+    pattern = codes.where("match_kind = 'pattern'").agg(pattern).first()[0]
+    found = F.col("_service").isNotNull() | F.col("stock_code").rlike(pattern)
     return lines.join(exact, F.col("stock_code") == F.col("_service"), "left").select(*[lines[c] for c in lines.columns], found.alias("is_service"))
 
 
