@@ -8,6 +8,7 @@ local session without that setting gets a fresh temporary folder.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,25 @@ def new_run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{root}/tillroll/{label}-{uuid.uuid4().hex[:12]}"
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_planning = threading.Lock()
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by a reliable checkpoint in the shared checkpoint folder.
 
     Used where a small intermediate result feeds many branches of a plan, so the
     (much larger) input is not re-read and re-shuffled once per branch, and a
-    lost executor does not send the recomputation back to the raw lines.
+    lost executor does not send the recomputation back to the raw lines. The
+    shuffle files behind the checkpoint are deleted as soon as it is written.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    with _planning:  # the setting counts when a DataFrame is made
+        before = spark.conf.get(FREE_SHUFFLES)
+        spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            once = df.select("*")
+        finally:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return once.checkpoint(eager=True)
