@@ -13,8 +13,9 @@ least ``percent`` / 100. The join finds every link that decides a class:
    number of candidates; a candidate must then share ``l`` of the shingles, and
    so many that enough can be left behind the prefix that ends first.
 3. Each node is first compared with its most likely centres, which joins a
-   large group of near copies by a few comparisons for each member. Only
-   candidates that are still in different classes are compared after that.
+   large group of near copies by a few comparisons for each member. After that
+   only classes that share enough are compared, by how their members differ
+   from the centre of the larger one.
 """
 
 from __future__ import annotations
@@ -146,7 +147,7 @@ def similar_links(rows: DataFrame, prefixes: DataFrame, members: DataFrame, size
         .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     )
     links = materialise(similar_pairs(first, sets, percent))
-    rest = materialise(similar_pairs(candidates(entries, components(links), percent), sets, percent))
+    rest = materialise(similar_pairs(candidates(entries, links, sets, percent), sets, percent))
     return links.union(rest)
 
 
@@ -180,34 +181,66 @@ def rare_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return chosen.select("node", "n", "need", "alone", "end", "behind", F.col("x.token").alias("token"))
 
 
-def candidates(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes in different classes that share enough prefix shingles and fit in size.
+def near_classes(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes that may hold a similar pair of nodes.
 
-    Pairs of classes are formed first, so the members of one large class are
-    never paired with each other.
+    All shingles that two classes have in common bound what any two of their
+    members share, so members needn't meet here.
     """
     known = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = known.groupBy("token").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("token")
-    known = materialise(known.join(mixed, "token"))
-    classes = known.groupBy("token", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.min("alone").alias("alone"))
+    classes = materialise(known.groupBy("token", "root").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("alone").alias("alone"), F.min("need").alias("need"),
+        F.min("end").alias("first"), F.max("end").alias("last"), F.max("behind").alias("behind")))
     a, b = classes.alias("a"), classes.alias("b")
     # shingles of one side only can't be shared, which bounds the overlap of a pair
     most = F.least(F.col("a.most") * (1 - F.col("a.alone")), F.col("b.most") * (1 - F.col("b.alone"))) + 0.01
-    fits = most * (100 + percent) >= (F.col("a.least") + F.col("b.least")) * percent
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root")) & fits)
-    pairs = pairs.select(F.col("a.token").alias("token"), F.col("a.root").alias("ra"), F.col("b.root").alias("rb"))
-    x, y = (
-        known.select("token", F.col("root").alias("r" + s), F.col("node").alias(s), F.col("n").alias("n" + s), F.col("need").alias("w" + s),
-                     F.col("alone").alias("u" + s), F.struct("end", "behind").alias("e" + s))
-        for s in "ab")
-    most = F.least(F.col("na") * (1 - F.col("ua")), F.col("nb") * (1 - F.col("ub"))) + 0.01
-    able = most * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
-    met = pairs.join(x, ["token", "ra"]).join(y, ["token", "rb"]).where(able)
+    both = F.col("a.least") + F.col("b.least")
+    met = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.root") < F.col("b.root")) & (most * (100 + percent) >= both * percent))
     # what the prefix that ends first shares with the other set lies in the other prefix too, so only shingles behind it can add to the hits
-    behind = F.least("ea", "eb")["behind"]
-    missing = F.ceil((F.col("na") + F.col("nb")) * percent / (100 + percent)) - behind
-    need = F.greatest(F.least("wa", "wb"), missing)
-    return met.groupBy("a", "b").agg(F.count("*").alias("hits"), F.first(need).alias("need")).where("hits >= need").select("a", "b")
+    behind = F.when(F.col("a.last") < F.col("b.first"), F.col("a.behind")).when(F.col("b.last") < F.col("a.first"), F.col("b.behind"))
+    missing = F.ceil(both * percent / (100 + percent)) - F.coalesce(behind, F.greatest("a.behind", "b.behind"))
+    met = met.select(F.col("a.root").alias("a"), F.col("b.root").alias("b"), F.greatest(F.least("a.need", "b.need"), missing).alias("need"))
+    return met.groupBy("a", "b").agg(F.count("*").alias("hits"), F.min("need").alias("need")).where("hits >= need").select("a", "b")
+
+
+def candidates(entries: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different classes, among them all similar ones or enough to join their classes.
+
+    Near copies share most shingles, so members of a large class are told apart
+    by their changes: the shingles that only they or only the centre of the
+    class has. A node of another class is compared with the centre. If it isn't
+    similar to that, it can be similar only to members with which it has almost
+    half of their changes in common, and those are found by their changes.
+    """
+    roots = components(links)
+    linked = links.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("links"))
+    nodes = entries.select("node").distinct().join(roots, "node", "left").join(linked, "node", "left")
+    nodes = materialise(nodes.select("node", F.coalesce("root", "node").alias("root"), F.coalesce("links", F.lit(0)).alias("links")))
+    centres = nodes.groupBy("root").agg(F.count("*").alias("size"), F.max(F.struct("links", "node"))["node"].alias("centre"))
+    a, b = (centres.select(F.col("root").alias(s), F.struct("size", "root", "centre").alias("c" + s)) for s in "ab")
+    pairs = near_classes(entries, roots, percent).join(a, "a").join(b, "b")
+    pairs = materialise(pairs.select(F.least("ca", "cb")["root"].alias("root"), F.greatest("ca", "cb").alias("large")))
+    pairs = pairs.select("root", F.col("large.root").alias("class"), F.col("large.centre").alias("centre"))
+
+    def changes(rows: DataFrame) -> DataFrame:
+        own = rows.join(sets, "node")
+        base = sets.select(F.col("node").alias("centre"), F.col("n").alias("m"), F.col("tokens").alias("base"))
+        changed = F.concat(F.array_except("tokens", "base"), F.array_except("base", "tokens"))
+        return own.join(base, "centre").select("class", "centre", "node", "n", "m", changed.alias("changed")).withColumn("size", F.size("changed"))
+
+    apart = (100 - percent) / (100 + percent)  # similar sets differ in at most this share of their summed sizes
+    outside = materialise(changes(pairs.join(nodes, "root").select("class", "centre", "node")))
+    close = F.col("size") <= (F.col("n") + F.col("m")) * apart + 0.01
+    inside = changes(pairs.select("class", "centre").distinct().join(nodes.select(F.col("root").alias("class"), "node"), "class").where("node <> centre"))
+    common = F.floor(F.col("size") * (1 - apart) / 2).cast("int") + 1  # changes that a similar node outside shares at least
+    inside = inside.withColumn("rest", common - F.ceil(common / 3).cast("int"))
+    x = outside.where(~close).select("class", F.col("node").alias("a"), F.col("n").alias("na"), F.col("size").alias("sa"), F.explode("changed").alias("token"))
+    y = inside.select("class", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("size").alias("sb"), "rest",
+                      F.explode(F.slice("changed", F.lit(1), F.col("size") - F.col("rest"))).alias("token"))
+    differ = F.col("sa") + F.col("sb") - 2 * (F.col("hits") + F.col("rest"))
+    met = x.join(y, ["class", "token"]).groupBy("a", "b", "na", "nb", "sa", "sb", "rest").agg(F.count("*").alias("hits"))
+    met = met.where(differ <= (F.col("na") + F.col("nb")) * apart + 0.01).select("a", "b")
+    return outside.where(close).select(F.col("node").alias("a"), F.col("centre").alias("b")).union(met)
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
