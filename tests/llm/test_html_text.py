@@ -32,6 +32,16 @@ def test_deep_and_long_pages():
     assert len(visible_text('<a b="' * 3000 + "x")) < 20000
 
 
+def test_end_tags_find_their_element_at_any_depth():
+    assert visible_text("<svg>" + "<path d='M0 0'/>" * 300 + "</svg>x") == "x"
+    assert visible_text("<div hidden>" + "<b>no" * 300 + "</div>x") == "x"
+    assert visible_text("<ul><li>a" + "<b>" * 300 + "<li>b") == "- a\n- b"
+
+
+def test_self_closed_shapes():
+    assert visible_text("<svg/>a<svg><title/><svg/><path d=M0/></path></svg>b") == "ab"
+
+
 def test_rows(spark):
     df = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None)], "page_id long, html string").selectExpr("*", "5 as text", "6 as n")
     assert sorted(map(tuple, extract_text(df).collect()), key=str) == [(1, 6, "a"), (1, 6, "a"), (None, 6, "")]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -51,23 +52,38 @@ def attributes(raw: str) -> dict[str, str]:
     return {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(raw)} if raw.strip(" /\t\n") else {}
 
 
+def self_closed(raw: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value."""
+    return raw.endswith("/") and all(m.end() < len(raw) for m in ATTRIBUTE.finditer(raw))
+
+
 def parse(page: str) -> tuple[Element, set[str]]:
     """The page's tree, and the selectors (tag, .class, #id) that its style sheets hide."""
     root = Element("html")
     stack, hidden, at = [root], set(), 0
+    depths: dict[str, list[int]] = defaultdict(list)  # by tag, where its open elements are in the stack
 
     def add(text: str) -> None:
         if text:
             stack[-1].children.append(text)
 
+    def push(element: Element) -> None:
+        stack[-1].children.append(element)
+        depths[element.tag].append(len(stack))
+        stack.append(element)
+
+    def innermost(tags: set[str]) -> int:
+        return max((depths[t][-1] for t in tags if depths[t]), default=0)
+
+    def cut(depth: int) -> None:
+        for element in stack[depth:]:
+            depths[element.tag].pop()
+        del stack[depth:]
+
     def close(tags: set[str], limits: set[str]) -> None:
-        for i in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-            if stack[i].tag in limits:
-                return
-            if stack[i].tag in tags:
-                del stack[i:]
-                close(tags, limits)
-                return
+        limit = innermost(limits)
+        while (depth := innermost(tags)) > limit:
+            cut(depth)
 
     while m := MARKUP.search(page, at):
         add(html.unescape(page[at : m.start()]))
@@ -79,23 +95,22 @@ def parse(page: str) -> tuple[Element, set[str]]:
         if not tag or tag == "html":
             continue
         if m[1] or m[4]:
-            for i in range(len(stack) - 1, max(0, len(stack) - 200), -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
+            if depths[tag]:
+                cut(depths[tag][-1])
             continue
         if tag in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[tag])
         if tag in IMPLIED_PARENTS and stack[-1].tag not in IMPLIED_PARENTS[tag][1]:
             parent = IMPLIED_PARENTS[tag][0]
             if tag in ("td", "th") and stack[-1].tag not in ("table", "thead", "tbody", "tfoot"):
-                stack[-1].children.append(Element("table"))
-                stack.append(stack[-1].children[-1])
-            stack[-1].children.append(Element(parent))
-            stack.append(stack[-1].children[-1])
-        element = Element(tag, attributes(m[3] or m[6] or ""))
-        stack[-1].children.append(element)
-        if tag in RAW:
+                push(Element("table"))
+            push(Element(parent))
+        raw = m[3] or m[6] or ""
+        element = Element(tag, attributes(raw))
+        if (tag == "svg" or depths["svg"]) and self_closed(raw):
+            stack[-1].children.append(element)
+        elif tag in RAW:
+            stack[-1].children.append(element)
             end = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(page, at)
             inside = page[at : end.start() if end else len(page)]
             at = end.end() if end else len(page)
@@ -105,8 +120,10 @@ def parse(page: str) -> tuple[Element, set[str]]:
                         hidden.update(s.strip().lower() for s in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s))
             elif tag == "textarea":
                 element.children.append(html.unescape(inside))
-        elif tag not in VOID:
-            stack.append(element)
+        elif tag in VOID:
+            stack[-1].children.append(element)
+        else:
+            push(element)
     add(html.unescape(page[at:]))
     return root, hidden
 
