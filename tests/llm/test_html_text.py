@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from tillroll.llm.html_text import extract_text, visible_text
@@ -42,6 +44,25 @@ def test_self_closed_shapes():
     assert visible_text("<svg/>a<svg><title/><svg/><path d=M0/></path></svg>b") == "ab"
 
 
+def test_tags_of_any_length():
+    image = "data:image/png;base64," + "iVBORw0KGgo>" * 20000
+    assert visible_text(f'a<img src="{image}">b') == "ab"
+    assert visible_text(f"<div data-x='{image}' hidden>no</div>b") == "b"
+    assert visible_text("<div" + " data-x='>'" * 5000 + " hidden>no</div>b") == "b"
+    assert visible_text("<!DOCTYPE " + "x" * 30000 + ">b") == "b"
+
+
+def test_quotes_that_open_no_value():
+    assert visible_text("<p title=it's>it's <b class=\"x\"\">so</b>, isn't it?") == "it's so, isn't it?"
+
+
+def test_unclosed_quotes_take_linear_time():
+    for piece in ("<a b=\"", "<a b='>\" ", "<a b=\">\" ", "<a b=\">\" c='>' ", "<a", "<a ", "<!", "<a b=\">'<a b='"):
+        start = time.process_time()
+        visible_text(piece * 50000 + "\"")
+        assert time.process_time() - start < 5
+
+
 def test_rows(spark):
     df = spark.createDataFrame([(1, "<p>a"), (1, "<p>a"), (None, None)], "page_id long, html string").selectExpr("*", "5 as text", "6 as n")
     assert sorted(map(tuple, extract_text(df).collect()), key=str) == [(1, 6, "a"), (1, 6, "a"), (None, 6, "")]

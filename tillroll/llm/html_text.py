@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.frames import map_slices, table
 
-MARKUP = re.compile(r"<!--|<[!?][^>]{0,20000}>|<(/?)([A-Za-z][^\s/>]{0,99})((?:[^>\"']|\"[^\"]{0,20000}\"|'[^']{0,20000}'){0,2000}+)>|<(/?)([A-Za-z][^\s/>]{0,99})([^>]{0,20000})>")
+MARKUP = re.compile(r"<!--|<[!?]|<(/?)([A-Za-z][^\s/>]{0,99})")
+# A tag up to its end or into its next quoted value. Only a quote that follows "=" opens one.
+UNQUOTED = re.compile(r"""(?:[^=>]++|=\s*+(?!["'])[^\s>]*+)*+(?:=\s*+(["']))?""")
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 RULE = re.compile(r"([^{}]{1,2000})\{([^{}]*)\}")
 SPACES = re.compile(r"[ \t\r\n\f]+")
@@ -57,10 +59,34 @@ def self_closed(raw: str) -> bool:
     return raw.endswith("/") and all(m.end() < len(raw) for m in ATTRIBUTE.finditer(raw))
 
 
+def tag_end(page: str, at: int, astray: set[int]) -> int:
+    """Where the ``>`` of a tag is whose name ends at ``at``; some ``>`` must follow.
+
+    If quotes that are never closed leave none, it is the next one. ``astray``
+    keeps the values behind which a search found no end, for later tags of the
+    page not to search there again.
+    """
+    name_end, values = at, []
+    while True:
+        m = UNQUOTED.match(page, at)
+        at = m.end()
+        if not m[1] and at < len(page):
+            return at
+        if not m[1] or at in astray:
+            break
+        values.append(at)
+        at = page.find(m[1], at) + 1
+        if not at:
+            break
+    astray.update(values)
+    return page.find(">", name_end)
+
+
 def parse(page: str) -> tuple[Element, set[str]]:
     """The page's tree, and the selectors (tag, .class, #id) that its style sheets hide."""
     root = Element("html")
     stack, hidden, at = [root], set(), 0
+    look, last, astray = 0, page.rfind(">"), set()
     depths: dict[str, list[int]] = defaultdict(list)  # by tag, where its open elements are in the stack
 
     def add(text: str) -> None:
@@ -85,16 +111,21 @@ def parse(page: str) -> tuple[Element, set[str]]:
         while (depth := innermost(tags)) > limit:
             cut(depth)
 
-    while m := MARKUP.search(page, at):
-        add(html.unescape(page[at : m.start()]))
-        at = m.end()
+    while m := MARKUP.search(page, max(at, look)):
+        look = m.start() + 1
         if m[0] == "<!--":
-            end = page.find("-->", at)
-            at = len(page) if end < 0 else end + 3
-        tag = (m[2] or m[5] or "").lower()
+            end = page.find("-->", m.end())
+            end = len(page) if end < 0 else end + 2
+        elif m.end() > last:
+            continue
+        else:
+            end = tag_end(page, m.end(), astray) if m[2] else page.find(">", m.end())
+        add(html.unescape(page[at : m.start()]))
+        at = end + 1
+        tag = (m[2] or "").lower()
         if not tag or tag == "html":
             continue
-        if m[1] or m[4]:
+        if m[1]:
             if depths[tag]:
                 cut(depths[tag][-1])
             continue
@@ -105,7 +136,7 @@ def parse(page: str) -> tuple[Element, set[str]]:
             if tag in ("td", "th") and stack[-1].tag not in ("table", "thead", "tbody", "tfoot"):
                 push(Element("table"))
             push(Element(parent))
-        raw = m[3] or m[6] or ""
+        raw = page[m.end() : end]
         element = Element(tag, attributes(raw))
         if (tag == "svg" or depths["svg"]) and self_closed(raw):
             stack[-1].children.append(element)
