@@ -42,6 +42,18 @@ def test_constants_reach_sensitive_names():
     assert literals('A = "k9!fQ2"\nB = A + "#zLm7"\nauth_secret = B') == ["#zLm7", "k9!fQ2"]
 
 
+def test_typed_and_chained_assignments():
+    for before in (
+        "password: str = ", "signing_key: String = ", "password:str=", "password: str= ", "else: api_secret = ", "a = auth_secret = ",
+        "auth_secret = a = ", "a=auth_secret=", "a=auth_secret= ", "const API_KEY: &'static str = ", "apiKey: string | undefined = ",
+        "password: Optional[str] = ", "let password: String? = ", "pwd: std::string::String = ", "INFO: db_pwd: ",
+    ):
+        assert literals(before + '"k9!fQ2#zLm"') == ["k9!fQ2#zLm"], before
+    assert literals('name: str = "k9!fQ2#zLm"\ndef login(password: str): pass') == []
+    assert literals('label: some words, pwd = "k9!fQ2#zLm"') == ["k9!fQ2#zLm"]
+    assert literals("PASSWORD=p4ss=w0rdXy") == ["p4ss=w0rdXy"] and literals('API_KEY=Zm9vYmE= "image"') == ["Zm9vYmE="]
+
+
 def test_rows(spark):
     rows = [(1, None), (1, ""), (None, "password=abcdef1"), (2, "é token: " + "Q7x" * 50000)]
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as spans")

@@ -2,7 +2,8 @@
 
 Assignments are read from the text wherever a line looks like source code or
 configuration: ``name = literal``, ``name: literal``, ``"name": "literal"``,
-``NAME=literal``, and sums of strings. Constants are carried along, so a
+``NAME=literal``, ``name: type = literal``, ``name = name = literal``, and sums
+of strings. Constants are carried along, so a
 literal that reaches a sensitive name through other names is found where it is
 written. A literal's score weighs how sensitive the name is against how much
 the value looks like a placeholder or plain language.
@@ -31,8 +32,18 @@ KINDS = ("assign", "access", "hex", "literal")
 NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,99}"
 LITERAL = r""""(?:[^"\\\n]|\\.){0,4096}"|'(?:[^'\\\n]|\\.){0,4096}'"""
 PART = rf"(?:{LITERAL}|[A-Za-z0-9_./=$%!@#^&*~-][A-Za-z0-9_.+/=$%!@#^&*~-]{{0,4095}})"
-PAIR = re.compile(rf"""(?<![A-Za-z0-9_.-])({NAME})["']?[\x20\t]*(?::=|=>|[:=])[\x20\t]*({PART}(?:[\x20\t]*\+[\x20\t]*{PART}){{0,20}})""", re.ASCII)
+TARGET = re.compile(rf"""(?<![A-Za-z0-9_.-])({NAME})["']?[\x20\t]*(:=|=>|[:=])[\x20\t]*""", re.ASCII)
+VALUE = re.compile(rf"{PART}(?:[\x20\t]*\+[\x20\t]*{PART}){{0,20}}", re.ASCII)
 PARTS = re.compile(PART, re.ASCII)
+# What can stand between a name and the "=" before its value: a type, or another name. No type goes past a single
+# colon or "=", so that each part of a text is read for one name only.
+WORD = r"[A-Za-z_$][A-Za-z0-9_.$-]*+(?:::[A-Za-z0-9_]++)*+"
+BRACKETS = r"[\[<](?:(?:[^=:\n\]>]++|::)*+[\]>])++"
+TYPE = rf"""(?:&(?:'[a-z_]++\x20)?(?:mut\x20)?|readonly\x20)?(?:["']?{WORD}["']?(?:{BRACKETS})?+|{BRACKETS})[?!*]*+"""
+LINK = re.compile(rf"""({TYPE}(?:[\x20\t]*+[|&][\x20\t]*+{TYPE})*+)(?:[\x20\t]++=(?![=>~])[\x20\t]*+|=(?=["'])|(=[\x20\t]++)(?=["']))""", re.ASCII)
+# Behind an unquoted value: a sign that it is a name itself.
+ASSIGNED = re.compile(r"""[\x20\t]*[:=]|(?<==)[\x20\t]*["']""")
+STATEMENTS = {"else", "try", "finally", "default"}  # a name behind their colon is no type
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 # How much a word in a name promises a secret.
 SENSITIVE = {
@@ -68,9 +79,23 @@ def assigned_literals(text: str, least: float = 0.5) -> list[Span]:
         return []
     constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
     found = set()
-    for pair in PAIR.finditer(text):
+    at = 0
+    while target := TARGET.search(text, at):
+        at, names, known = target.end(), [target[1]], [target[1]]
+        chained = target[2] != ":" or target[1] in STATEMENTS
+        while link := LINK.match(text, at):
+            if link[2] and target[2] != ":":
+                break  # an unquoted value that ends in "=", and a string behind it
+            at = link.end()
+            names.append(link[1])
+            known += [link[1]] if chained else []
+            chained = True
+        found_value = VALUE.match(text, at)
+        if not found_value:
+            continue
+        at = found_value.end()
         value, where = [], []
-        for part in PARTS.finditer(text, pair.start(2), pair.end(2)):
+        for part in PARTS.finditer(text, found_value.start(), at):
             raw, start = part[0], part.start()
             if raw[0] in "\"'" and len(raw) > 1:
                 value.append(raw[1:-1])
@@ -83,9 +108,11 @@ def assigned_literals(text: str, least: float = 0.5) -> list[Span]:
                 where.append((start, part.end()))
         whole = "".join(value)
         if len(whole) <= 8192:  # a constant that doubles itself again and again stays finite
-            constants[pair[1]] = whole, tuple(dict.fromkeys(where))[:40]
-        if name_weight(pair[1]) * value_weight(whole) >= least:
+            constants.update(dict.fromkeys(known, (whole, tuple(dict.fromkeys(where))[:40])))
+        if max(map(name_weight, names)) * value_weight(whole) >= least:
             found.update(where)
+        if raw[0] not in "\"'" and ASSIGNED.match(text, at):
+            at = start + raw.rstrip("=").rfind("=") + 1
     return [Span(a, "literal", b) for a, b in found if b > a]
 
 
