@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +57,25 @@ def test_typed_and_chained_assignments():
     assert literals("PASSWORD=p4ss=w0rdXy") == ["p4ss=w0rdXy"] and literals('API_KEY=Zm9vYmE= "image"') == ["Zm9vYmE="]
 
 
+def test_long_values_are_whole():
+    key = "".join(random.Random(1).choices(string.ascii_letters + string.digits + "+/", k=20000)) + "xXx" + "Q7"
+    assert literals(f'signing_key = "{key}"') == literals(f"SIGNING_KEY={key}") == literals(f'K = "{key}"\nauth_secret = K') == [key]
+    parts = [key[i : i + 8] for i in range(0, 800, 8)]
+    assert literals("db_pwd = " + " + ".join(f'"{p}"' for p in parts)) == sorted(parts)
+    assert literals(f'K = "old-Value-17"\nK = "{key}"\ndb_pwd = K') == [key]
+
+
+def test_placeholders_make_up_most_of_a_value():
+    for value in ("your-password-here", "changeme123", "xxxxxxxx-1234", "<your token>", "${DB_PASSWORD}", "{{ db_password }}", "example_key"):
+        assert literals(f'db_pwd = "{value}"') == [], value
+
+
+def test_doubling_constants_take_linear_time():
+    start = time.process_time()
+    assert literals('a = "k9!fQ2#zLm"\n' + "a = a + a\n" * 20000 + "db_pwd = a") == ["k9!fQ2#zLm"]
+    assert time.process_time() - start < 5
+
+
 def test_rows(spark):
     rows = [(1, None), (1, ""), (None, "password=abcdef1"), (2, "é token: " + "Q7x" * 50000)]
     df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as spans")

@@ -15,6 +15,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,11 +31,10 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
 NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,99}"
-LITERAL = r""""(?:[^"\\\n]|\\.){0,4096}"|'(?:[^'\\\n]|\\.){0,4096}'"""
-PART = rf"(?:{LITERAL}|[A-Za-z0-9_./=$%!@#^&*~-][A-Za-z0-9_.+/=$%!@#^&*~-]{{0,4095}})"
+LITERAL = r""""(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'"""
+PART = re.compile(rf"{LITERAL}|[A-Za-z0-9_./=$%!@#^&*~-][A-Za-z0-9_.+/=$%!@#^&*~-]*+", re.ASCII)
+PLUS = re.compile(r"[\x20\t]*+\+[\x20\t]*+")
 TARGET = re.compile(rf"""(?<![A-Za-z0-9_.-])({NAME})["']?[\x20\t]*(:=|=>|[:=])[\x20\t]*""", re.ASCII)
-VALUE = re.compile(rf"{PART}(?:[\x20\t]*\+[\x20\t]*{PART}){{0,20}}", re.ASCII)
-PARTS = re.compile(PART, re.ASCII)
 # What can stand between a name and the "=" before its value: a type, or another name. No type goes past a single
 # colon or "=", so that each part of a text is read for one name only.
 WORD = r"[A-Za-z_$][A-Za-z0-9_.$-]*+(?:::[A-Za-z0-9_]++)*+"
@@ -50,7 +50,11 @@ SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0,
     "credential": 0.9, "credentials": 0.9, "auth": 0.5, "private": 0.5, "access": 0.4, "api": 0.4, "key": 0.4, "signing": 0.4,
 }
-PLACEHOLDER = re.compile(r"x{3,}|\*{3,}|\.{3}|change_?me|example|placeholder|your[_-]|dummy|null|none|true|false|undefined|<|\$\{|\{\{|%\(", FLAGS)
+PLACEHOLDER = r"x{3,}|\*{3,}|\.{3,}|change_?me|example|placeholder|your[_-]|dummy|null|none|true|false|undefined|<[^<>]*+>|\$\{[^{}]*+\}|\{\{[^{}]*+\}\}|%\([^()]*+\)"
+PLACEHOLDERS = re.compile(PLACEHOLDER, FLAGS)
+# with the words around it, as in "your-password-here"
+PHRASES = re.compile(rf"[a-z_.\x20-]{{0,16}}(?:{PLACEHOLDER})[a-z_.\x20-]{{0,16}}", FLAGS)
+MOST_COUNTED = 1e12
 
 
 class Span(NamedTuple):
@@ -63,22 +67,60 @@ def name_weight(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in WORDS.findall(name)))
 
 
-def value_weight(value: str) -> float:
-    """From 0 for placeholders and short or plain words to 1 for values that look random."""
-    if len(value) < 6 or PLACEHOLDER.search(value):
+@dataclass(eq=False)
+class Value:
+    """What is known of a value: its characters' counts (by code point modulo 256) and kinds, and where it is written.
+
+    A sum refers to its parts, so that it takes no more room however long it is.
+    """
+
+    counts: dict[int, float]
+    kinds: int  # bits: digits, lower case, upper case, others
+    placeholders: float  # characters in placeholders
+    span: tuple[int, int] | None = None
+    parts: tuple[Value, ...] = ()
+
+
+def written(text: str, span: tuple[int, int] | None = None) -> Value:
+    counts: dict[int, float] = {}
+    kinds = 0
+    for c, n in Counter(text).items():
+        counts[ord(c) % 256] = counts.get(ord(c) % 256, 0) + n
+        kinds |= c.isdigit() | c.islower() << 1 | c.isupper() << 2 | (not c.isalnum()) << 3
+    hidden = sum(len(m[0]) for m in PHRASES.finditer(text)) if PLACEHOLDERS.search(text) else 0
+    return Value(counts, kinds, hidden, span)
+
+
+def added(parts: list[Value]) -> Value:
+    if len(parts) == 1:
+        return parts[0]
+    counts: dict[int, float] = {}
+    kinds, hidden = 0, 0.0
+    for part in parts:
+        for c, n in part.counts.items():
+            counts[c] = counts.get(c, 0) + n
+        kinds |= part.kinds
+        hidden += part.placeholders
+    # a constant that doubles itself again and again keeps its shares, not its length
+    scale = max(1.0, sum(counts.values()) / MOST_COUNTED)
+    return Value({c: n / scale for c, n in counts.items()}, kinds, hidden / scale, None, tuple(dict.fromkeys(parts)))
+
+
+def value_weight(value: Value) -> float:
+    """From 0 for short or plain words, and values that are mostly placeholders, to 1 for values that look random."""
+    size = sum(value.counts.values())
+    if size < 6 or value.placeholders >= size / 2:
         return 0.0
-    counts = Counter(value)
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-    kinds = sum(any(test(c) for c in counts) for test in (str.isdigit, str.islower, str.isupper)) + any(not c.isalnum() for c in counts)
-    return min(1.0, entropy / 4) * (0.5 if kinds < 2 else 1.0)
+    entropy = -sum(n / size * math.log2(n / size) for n in value.counts.values())
+    return min(1.0, entropy / 4) * (0.5 if value.kinds.bit_count() < 2 else 1.0)
 
 
 def assigned_literals(text: str, least: float = 0.5) -> list[Span]:
     """Literals whose value reaches a sensitive name, directly or through earlier constants."""
     if ":" not in text and "=" not in text:
         return []
-    constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
-    found = set()
+    constants: dict[str, Value] = {}
+    found: set[Value] = set()
     at = 0
     while target := TARGET.search(text, at):
         at, names, known = target.end(), [target[1]], [target[1]]
@@ -90,30 +132,31 @@ def assigned_literals(text: str, least: float = 0.5) -> list[Span]:
             names.append(link[1])
             known += [link[1]] if chained else []
             chained = True
-        found_value = VALUE.match(text, at)
-        if not found_value:
-            continue
-        at = found_value.end()
-        value, where = [], []
-        for part in PARTS.finditer(text, found_value.start(), at):
-            raw, start = part[0], part.start()
-            if raw[0] in "\"'" and len(raw) > 1:
-                value.append(raw[1:-1])
-                where.append((start + 1, part.end() - 1))
-            elif raw in constants:
-                value.append(constants[raw][0])
-                where += constants[raw][1]
+        parts: list[Value] = []
+        more = None
+        while part := PART.match(text, more.end() if more else at):
+            raw, start, at = part[0], part.start(), part.end()
+            if raw[0] in "\"'":
+                parts.append(written(raw[1:-1], (start + 1, at - 1)))
             else:
-                value.append(raw)
-                where.append((start, part.end()))
-        whole = "".join(value)
-        if len(whole) <= 8192:  # a constant that doubles itself again and again stays finite
-            constants.update(dict.fromkeys(known, (whole, tuple(dict.fromkeys(where))[:40])))
-        if max(map(name_weight, names)) * value_weight(whole) >= least:
-            found.update(where)
+                parts.append(constants.get(raw) or written(raw, (start, at)))
+            more = PLUS.match(text, at)
+            if not more:
+                break
+        if not parts:
+            continue
+        value = added(parts)
+        constants.update(dict.fromkeys(known, value))
+        if max(map(name_weight, names)) * value_weight(value) >= least:
+            found.add(value)
         if raw[0] not in "\"'" and ASSIGNED.match(text, at):
             at = start + raw.rstrip("=").rfind("=") + 1
-    return [Span(a, "literal", b) for a, b in found if b > a]
+    todo = list(found)
+    while todo:
+        new = [v for v in todo.pop().parts if v not in found]
+        found.update(new)
+        todo += new
+    return [Span(a, "literal", b) for a, b in {v.span for v in found if v.span} if b > a]
 
 
 def secrets(text: str) -> list[Span]:
