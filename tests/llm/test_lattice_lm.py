@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tillroll.llm.lattice_lm import Lattice, Words, hash_prefixes, hash_ranges, score_texts
+from tillroll.llm.lattice_lm import Lattice, Words, hash_prefixes, hash_ranges, read_vocabulary, score_texts
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -41,6 +41,23 @@ def test_sums_all_segmentations():
     assert sorted(got) == pytest.approx(sorted(uses[x] for x in p))
 
 
+def test_long_pieces_count():
+    word = "достопримечательность".encode()
+    model = Words([word], lattice({b" " + word: 0.5} | {bytes([b]): 1e-3 for b in {32, *word}}))
+    assert model.log10() == pytest.approx([math.log10(0.5)])
+
+
+@pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a vocabulary file")
+def test_every_piece_of_the_vocabulary_is_used():
+    from sentencepiece import SentencePieceProcessor
+
+    model, known = SentencePieceProcessor(model_file=VOCABULARY), read_vocabulary(VOCABULARY)
+    found = [model.id_to_piece(i).replace("▁", " ").encode().lower() for i in range(model.vocab_size())]
+    found = [p for p in found if len(p) > 16 and b" " not in p[1:]]
+    assert found and known.longest == max(map(len, found))
+    assert all(known.find(hash_ranges(hash_prefixes(np.frombuffer(p, np.uint8)), np.array([0]), len(p)))[0] >= 0 for p in found)
+
+
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="needs a vocabulary file")
 def test_scores(spark):
     texts = ["The cat sat", "the CAT\tate the fish", "Déjà vu vu", "", None, "zqxj cats sat " * 3, "x" * 5000, "the cat sat"] * 8

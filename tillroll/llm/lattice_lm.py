@@ -26,7 +26,6 @@ from tillroll.llm.textbatch import LOWER, decoded, distinct, joined, mix, pieces
 from tillroll.session import materialise
 
 END = b" "  # the end of a text, as a token; no word is a space
-LONGEST = 16  # bytes of the longest piece used
 NONE = np.float64(-1e30)
 BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(77))
 SLOTS = np.uint64(22)  # bits of a slot in the table of pieces
@@ -38,6 +37,7 @@ class Lattice:
 
     keys: np.ndarray
     logp: np.ndarray
+    longest: int = 1 << 30  # bytes of the longest piece; where not given, pieces may be as long as any word
 
     def __post_init__(self):
         order = np.argsort(self.keys)
@@ -86,13 +86,13 @@ def read_vocabulary(path: str) -> Lattice:
     weights: dict[bytes, float] = {bytes([b]): p.min() / 4 for b in range(256)} | {b" " + bytes([b]): p.min() / 16 for b in range(256)}
     for i, x in zip(ids, p):
         piece = model.id_to_piece(i).replace("▁", " ").encode().lower()
-        if len(piece) <= LONGEST and b" " not in piece[1:] and piece != b" ":
+        if b" " not in piece[1:] and piece != b" ":
             weights[piece] = weights.get(piece, 0.0) + x
     data = np.frombuffer(b"".join(weights), np.uint8)
     size = np.array([len(w) for w in weights])
     start = np.cumsum(size) - size
     p = np.array(list(weights.values()))
-    return Lattice(hash_ranges(hash_prefixes(data), start, size), np.log(p / p.sum()))
+    return Lattice(hash_ranges(hash_prefixes(data), start, size), np.log(p / p.sum()), int(size.max()))
 
 
 class Words:
@@ -105,12 +105,13 @@ class Words:
         self.start = np.cumsum(self.size) - self.size
         sums = hash_prefixes(data)
         left = np.repeat(self.start + self.size, self.size) - np.arange(len(data))
-        self.piece = np.full((LONGEST, len(data)), -1, np.int32)  # by length - 1 and first byte
-        for k in range(LONGEST):
+        self.longest = int(self.size[0]) if len(found) else 0
+        self.reach = min(lattice.longest, self.longest)
+        self.piece = np.full((self.reach, len(data)), -1, np.int32)  # by length - 1 and first byte
+        for k in range(self.reach):
             at = np.flatnonzero(left > k)
             self.piece[k, at] = lattice.find(hash_ranges(sums, at, k + 1))
         self.lattice = lattice
-        self.longest = int(self.size[0]) if len(found) else 0
         # how many words (the first ones) are at least so long
         self.alive = np.searchsorted(-self.size, -np.arange(self.longest + 1), "right")
 
@@ -125,7 +126,7 @@ class Words:
         out = np.zeros(len(self.size))
         for j in range(1, self.longest + 1):
             start = self.start[: self.alive[j]]
-            k = np.arange(min(j, LONGEST))[:, None]
+            k = np.arange(min(j, self.reach))[:, None]
             at = start + j - 1 - k
             paths = total[at] + self.weights(k, at)
             most = paths.max(axis=0)
@@ -144,7 +145,7 @@ class Words:
         for j in range(1, self.longest + 1):  # j bytes before the end
             alive = self.alive[j]
             at = self.start[:alive] + self.size[:alive] - j
-            k = np.arange(min(j, LONGEST))[:, None]
+            k = np.arange(min(j, self.reach))[:, None]
             rest = np.where(k + 1 == j, 0.0, after[np.minimum(at + k + 1, len(before))])
             paths = self.weights(k, at[None, :].repeat(len(k), 0)) + rest
             most = paths.max(axis=0)
@@ -206,7 +207,7 @@ def adapted(lattice: Lattice, counts: DataFrame, rounds: int = 2, prior: float =
         sums = seen.mapInArrow(use, "piece long, uses double").groupBy("piece").agg(F.round(F.sum("uses"), 3).alias("uses")).toArrow()
         uses = np.exp(lattice.logp) * prior
         uses[sums.column("piece").to_numpy()] += sums.column("uses").to_numpy()
-        lattice = Lattice(lattice.keys, np.log(uses / uses.sum()))
+        lattice = Lattice(lattice.keys, np.log(uses / uses.sum()), lattice.longest)
     return lattice
 
 
