@@ -40,6 +40,24 @@ def small(df: DataFrame, most: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def in_order(df: DataFrame, *columns: str) -> DataFrame:
+    """Adds ``place``: the number of each row from 0, in ascending order of ``columns`` with nulls first.
+
+    Rows are sorted within ranges, and only the size of each range reaches the
+    driver. Rows equal in all ``columns`` get successive places in any order. The
+    result is checkpointed, so every use sees the same places.
+    """
+    ordered = materialise(df.repartitionByRange(*columns).sortWithinPartitions(*columns).withColumn("place", F.monotonically_increasing_id()))
+    part = F.shiftright("place", 33)
+    before, offsets = 0, []
+    for number, n in sorted(ordered.groupBy(part).count().collect()):
+        offsets.append((number, before))
+        before += n
+    starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "part long, before long"))
+    rows = ordered.join(starts, part == F.col("part"))
+    return rows.select(*[ordered[c] for c in df.columns], (F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("place"))
+
+
 def in_buckets(df: DataFrame, text: str, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Adds ``bucket``: a number from a hash of the row, such that buckets hold about ``bucket_bytes`` of text.
 
