@@ -8,11 +8,14 @@ window. Windows overlap by a quarter and cover the whole text; a document's scor
 that of its worst window.
 
 The network is trained in numpy on a bounded sample of labelled documents and
-applied in the tasks that hold the texts, without a shuffle.
+applied in the tasks that hold the texts, without a shuffle. Training runs in a
+single task, which sends back the weights alone.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -290,15 +293,27 @@ def fit(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows:
 
     The sample is drawn by a hash of the id from labels whose crc32(id) mod 4
     isn't 2; texts over ``most_bytes`` bytes are not used for training. Null
-    labels and ids don't count, and a repeated id counts once.
+    labels and ids don't count, and a repeated id counts once. So the task that
+    trains has a fixed size, whatever the corpus.
     """
     known = labels.where("doc_id is not null and toxic is not null and crc32(string(doc_id)) % 4 <> 2").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     rate = known.agg(F.avg("toxic")).first()[0] or 0.0
     picked = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for kind, n in ((1, toxic_rows), (0, clean_rows))]
     sample = F.broadcast(picked[0].union(picked[1]))
     short = docs.where(F.octet_length("text") <= most_bytes).select("doc_id", "text")
-    rows = short.join(sample, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")).orderBy("doc_id").toArrow()
-    return train(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy(), rate)
+    rows = short.join(sample, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").cast("int").alias("toxic"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        net = train(held["text"].combine_chunks(), held["toxic"].to_numpy(), rate)
+        yield pa.RecordBatch.from_pydict({"weights": [pickle.dumps(net.w)]})
+
+    found = rows.repartition(1).sortWithinPartitions("doc_id").select("text", "toxic").mapInArrow(run, "weights binary").first()
+    if found is None:
+        return train(pa.array([], pa.string()), np.zeros(0, np.int32), rate)
+    net = Network()
+    net.w = pickle.loads(found.weights)
+    return net
 
 
 def score(docs: DataFrame, net: Network, text: str = "text", out: str = "score") -> DataFrame:
