@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.frames import map_slices, table
-from tillroll.llm.textbatch import LOWER, Words, distinct, run_starts, slices, words, words_by_slice
+from tillroll.llm.textbatch import LOWER, Words, distinct, ranges, run_starts, slices, words, words_by_slice
 
 WINDOW, STRIDE = 32, 24
 WIDTH, HIDDEN, POOL = 8, 8, 8
@@ -46,19 +46,22 @@ class Inputs:
 def inputs(w: Words) -> Inputs:
     order = np.argsort(w.hashes)
     new = run_starts(w.hashes[order])
-    place = np.empty(len(order), np.int64)
-    place[order] = np.cumsum(new) - 1
+    place = np.empty(len(order), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
     one = order[new]
-    size = np.maximum(w.ends[one] - w.starts[one] - 2, 1)
-    begin = np.cumsum(size) - size
-    at = np.repeat(w.starts[one] - begin, size) + np.arange(size.sum())
-    data = np.append(LOWER[w.data], [0, 0]).astype(np.uint32)
-    end = np.repeat(w.ends[one], size)
-    last = np.where(at + 2 < end, data[at + 2], 0)
-    middle = np.where(at + 1 < end, data[at + 1], 0)
-    gram = (data[at] << 16) | (middle << 8) | last
+    starts, ends = w.starts[one].astype(np.int32), w.ends[one].astype(np.int32)
+    size = np.maximum(ends - starts - 2, 1)
+    begin = np.cumsum(size, dtype=np.int32) - size
+    at = np.repeat(starts - begin, size)
+    at += np.arange(len(at), dtype=np.int32)
+    left = np.repeat(ends, size) - at
+    data = np.append(LOWER[w.data], np.zeros(2, np.uint8))
+    gram = data[at].astype(np.uint32) << 16
+    gram |= np.where(left > 1, data[at + 1], 0).astype(np.uint32) << 8
+    gram |= np.where(left > 2, data[at + 2], 0)
     gram[begin] |= np.uint32(1 << 24)  # a word's first trigram is told from the same inside a word
-    return Inputs((w.hashes[one] >> np.uint64(48)).astype(np.int64), ((gram * np.uint32(2654435761)) >> np.uint32(18)).astype(np.int64), begin, place)
+    gram *= np.uint32(2654435761)
+    return Inputs((w.hashes[one] >> np.uint64(48)).astype(np.int64), (gram >> np.uint32(18)).astype(np.int32), begin, place)
 
 
 def windows(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +70,9 @@ def windows(w: Words) -> tuple[np.ndarray, np.ndarray]:
     size = np.where(count > 0, np.maximum(-(-(count - WINDOW) // STRIDE), 0) + 1, 0)
     text = np.repeat(np.arange(len(count)), size)
     start = w.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)) * STRIDE
-    at = start[:, None] + np.arange(WINDOW)
-    return np.where(at < w.first[text + 1][:, None], at, -1), text
+    at = start.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    at[at >= w.first[text + 1].astype(np.int32)[:, None]] = -1
+    return at, text
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -167,14 +171,22 @@ class Network:
         np.add.at(g["char"], x.chars, np.repeat(d_vectors[:, WIDTH:] / np.sqrt(size)[:, None], size, axis=0))
         return g
 
-    def window_logits(self, texts: pa.Array, block: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    def logits(self, x: Inputs, at: np.ndarray, block: int = 2048) -> np.ndarray:
+        """Logits of all windows, a block at a time and each with the vectors of its own words only."""
+        vectors, found = self.vectors(x), []
+        for i in range(0, len(at), block):
+            rows, place = np.unique(at[i : i + block], return_inverse=True)
+            few = rows[rows >= 0]
+            found.append(self.run(vectors[:, few], place.reshape(-1, WINDOW) - (len(rows) - len(few))))
+        return np.concatenate(found)
+
+    def window_logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         w = words(texts)
         at, text = windows(w)
         if not len(text):
             return np.zeros(0, np.float32), text
         x = inputs(w)
-        vectors, at = self.vectors(x), np.where(at >= 0, x.place[at], -1)
-        return np.concatenate([self.run(vectors, at[i : i + block]) for i in range(0, len(at), block)]), text
+        return self.logits(x, np.where(at >= 0, x.place[at], np.int32(-1))), text
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text; 0 for one without words."""
@@ -190,22 +202,29 @@ class Network:
 def seed_vectors(net: Network, x: Inputs, w: Words, toxic: np.ndarray) -> np.ndarray:
     """Start the first unit of every vector at how far its documents are more toxic than chance; returns that of each text word."""
     doc = np.repeat(np.arange(len(toxic)), np.diff(w.first))
-    rate = toxic.mean()
-
-    def excess(rows: np.ndarray, docs: np.ndarray, size: int) -> np.ndarray:
-        pairs = distinct(docs * size + rows)
-        docs, rows = pairs // size, pairs % size
-        n = np.bincount(rows, minlength=size)
-        return (np.bincount(rows, toxic[docs], size) - n * rate) / np.sqrt(n * rate * (1 - rate) + 1)
-
-    by_word = excess(x.word[x.place], doc, WORD_ROWS)
-    size = np.diff(np.append(x.begin, len(x.chars)))
-    used = distinct(doc * len(size) + x.place)
-    place = used % len(size)
-    take = np.repeat(x.begin[place] - np.cumsum(size[place]) + size[place], size[place]) + np.arange(size[place].sum())
-    by_char = excess(x.chars[take], np.repeat(used // len(size), size[place]), CHAR_ROWS)
+    rate, size = toxic.mean(), np.diff(np.append(x.begin, len(x.chars)))
+
+    def word_rows(place: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return x.word[place], docs
+
+    def char_rows(place: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        used = distinct(docs * len(size) + place)
+        docs, place = used // len(size), used % len(size)
+        return x.chars[ranges(x.begin[place], size[place])], np.repeat(docs, size[place])
+
+    def excess(rows_of, count: int, docs_at_once: int = 250) -> np.ndarray:
+        n, bad = np.zeros(count), np.zeros(count)
+        for i in range(0, len(toxic), docs_at_once):
+            part = slice(w.first[i], w.first[min(i + docs_at_once, len(toxic))])
+            rows, docs = rows_of(x.place[part], doc[part])
+            pairs = distinct(docs * count + rows)
+            n += np.bincount(pairs % count, minlength=count)
+            bad += np.bincount(pairs % count, toxic[pairs // count], count)
+        return (bad - n * rate) / np.sqrt(n * rate * (1 - rate) + 1)
+
+    by_word, by_char = excess(word_rows, WORD_ROWS), excess(char_rows, CHAR_ROWS)
     net.w["word"][:, 0], net.w["char"][:, 0] = by_word / 4, by_char / 4
-    return by_word[x.word[x.place]] + np.maximum.reduceat(by_char[x.chars], x.begin)[x.place]
+    return (by_word[x.word] + np.maximum.reduceat(by_char[x.chars], x.begin)).astype(np.float32)[x.place]
 
 
 def train(texts: pa.Array, toxic: np.ndarray, rate: float) -> Network:
@@ -244,8 +263,9 @@ def learn(texts: pa.Array, toxic: np.ndarray, steps: int = 150, seed: int = 1) -
     at, text = windows(w)
     x = inputs(w)
     hint = seed_vectors(net, x, w, toxic.astype(np.int64))
-    now = np.where(at >= 0, hint[at], -99).max(axis=1)
-    at = np.where(at >= 0, x.place[at], -1)
+    now = np.where(at >= 0, hint[at], np.float32(-99)).max(axis=1)
+    at = np.where(at >= 0, x.place[at], np.int32(-1))
+    del w, hint
     first = np.flatnonzero(run_starts(text))
     size = np.diff(np.append(first, len(text)))
     label = toxic[text[first]].astype(np.float32)
@@ -253,8 +273,7 @@ def learn(texts: pa.Array, toxic: np.ndarray, steps: int = 150, seed: int = 1) -
     done = 0
     while done < steps:
         if done:
-            vectors = net.vectors(x)
-            now = np.concatenate([net.run(vectors, at[i : i + 4096]) for i in range(0, len(at), 4096)])
+            now = net.logits(x, at)
         best = np.lexsort((now, text))[first + size - 1]
         other = (first + rnd.random(len(first)) * size).astype(np.int64)[label == 0]
         chosen, wanted = np.append(best, other), np.append(label, np.zeros(len(other), np.float32))
