@@ -28,6 +28,8 @@ Spark reuses the partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,51 +104,73 @@ def violation_counts(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
     )
 
 
-def match_cancellations(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
-    """Sale lines surviving steps 1-5, each with its matched cancel if any.
+def match_events(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
+    """Sale candidates (``kind`` 0, lines surviving steps 1-4) and cancels (``kind`` 1), with ``match_qty``.
 
-    Columns: the eight raw columns (keys normalised), ``cancelled`` and the
-    ``cancel_invoice`` / ``cancel_date`` of the cancel that removed the sale.
+    Keys are normalised, and further columns of ``raw`` are kept. The two kinds
+    are disjoint because only cancels have an invoice starting 'C'.
     """
     rules = _rule_columns()
     norm = mark_service_codes(normalise_keys(raw), service_codes).select(
-        *LINE_COLUMNS, rules["first_step"].alias("first_step"), rules["is_cancel"].alias("is_cancel")
+        *raw.columns, rules["first_step"].alias("first_step"), rules["is_cancel"].alias("is_cancel")
     )
-    # One scan: sale candidates (kind 0) and cancels (kind 1) are disjoint
-    # because only cancels have an invoice starting 'C'.
-    tagged = norm.where(F.col("first_step").isNull() | F.col("is_cancel")).select(
-        *LINE_COLUMNS,
+    return norm.where(F.col("first_step").isNull() | F.col("is_cancel")).select(
+        *raw.columns,
         F.when(F.col("is_cancel"), 1).otherwise(0).alias("kind"),
         F.when(F.col("is_cancel"), -F.col("quantity")).otherwise(F.col("quantity")).alias("match_qty"),
     )
-    events = tagged.repartition(*MATCH_KEY).dropDuplicates()
+
+
+def pair_events(events: DataFrame, key: Sequence[str] = MATCH_KEY) -> DataFrame:
+    """Adds ``matched`` to distinct events: whether a sale is removed by a cancel, or a cancel removes a sale.
+
+    ``cancel_invoice`` and ``cancel_date`` name the cancel that removed a sale.
+    """
     order = [F.col(c).asc_nulls_first() for c in EVENT_ORDER]
-    running = Window.partitionBy(*MATCH_KEY).orderBy(*order).rowsBetween(
+    running = Window.partitionBy(*key).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     step = F.when(F.col("kind") == 0, F.lit(1)).otherwise(F.lit(-1))
     leveled = events.withColumn("_s", F.sum(step).over(running)).withColumn(
         "_level", F.when(F.col("kind") == 0, F.col("_s")).otherwise(F.col("_s") + 1)
     )
-    crossing = Window.partitionBy(*MATCH_KEY, "_level").orderBy(*order)
+    crossing = Window.partitionBy(*key, "_level").orderBy(*order)
     paired = leveled.select(
-        *LINE_COLUMNS,
-        "kind",
+        *events.columns,
+        F.lag("kind").over(crossing).alias("_last_kind"),
         F.lead("kind").over(crossing).alias("_next_kind"),
         F.lead("invoice").over(crossing).alias("_next_invoice"),
         F.lead("invoice_date").over(crossing).alias("_next_date"),
     )
-    matched = F.coalesce(F.col("_next_kind") == 1, F.lit(False))
-    return paired.where(F.col("kind") == 0).select(
-        *LINE_COLUMNS,
-        matched.alias("cancelled"),
-        F.when(matched, F.col("_next_invoice")).alias("cancel_invoice"),
-        F.when(matched, F.col("_next_date")).alias("cancel_date"),
+    removed = F.coalesce((F.col("kind") == 0) & (F.col("_next_kind") == 1), F.lit(False))
+    removes = F.coalesce((F.col("kind") == 1) & (F.col("_last_kind") == 0), F.lit(False))
+    return paired.select(
+        *events.columns,
+        (removed | removes).alias("matched"),
+        F.when(removed, F.col("_next_invoice")).alias("cancel_invoice"),
+        F.when(removed, F.col("_next_date")).alias("cancel_date"),
+    )
+
+
+def matched_events(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
+    """All sale candidates and cancels once each, with their match (see ``pair_events``)."""
+    tagged = match_events(raw.select(*LINE_COLUMNS), service_codes)
+    return pair_events(tagged.repartition(*MATCH_KEY).dropDuplicates())
+
+
+def match_cancellations(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
+    """Sale lines surviving steps 1-5, each with its matched cancel if any.
+
+    Columns: the eight raw columns (keys normalised), ``cancelled`` and the
+    ``cancel_invoice`` / ``cancel_date`` of the cancel that removed the sale.
+    """
+    return matched_events(raw, service_codes).where(F.col("kind") == 0).select(
+        *LINE_COLUMNS, F.col("matched").alias("cancelled"), "cancel_invoice", "cancel_date"
     )
 
 
-def finalise(sales: DataFrame) -> DataFrame:
-    """Derived columns and final column order of the clean table."""
+def finalise(sales: DataFrame, *more: Column) -> DataFrame:
+    """Derived columns and final column order of the clean table, followed by the columns ``more``."""
     return sales.select(
         "invoice",
         "stock_code",
@@ -158,6 +182,7 @@ def finalise(sales: DataFrame) -> DataFrame:
         F.round(F.col("quantity") * F.col("price"), 2).alias("total_price"),
         "customer_id",
         strip("country").alias("country"),
+        *more,
     )
 
 
