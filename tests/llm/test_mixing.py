@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tillroll.llm.mixing import mixed, source_rates
+from tillroll.llm.mixing import mixed, mixing_report, source_rates
 
 
 def shares(sizes):
@@ -35,6 +35,16 @@ def test_targets(spark):
     assert sum(t for _, t in got.values()) == pytest.approx(sum(SIZES.values()))
 
 
+def test_documents_of_very_different_length(spark, sf0001):
+    rows = mixing_report(spark, sf0001).collect()
+    taken, longest = defaultdict(int), defaultdict(int)
+    for r in rows:
+        taken[r.target] += r.taken
+        longest[r.target] = max(longest[r.target], r.size)
+        assert r.taken <= 3 * r.size
+    assert all(abs(taken[t] - t) <= longest[t] for t in taken)
+
+
 def test_mix(spark):
     rows = [(i, "w " * (i % 7 + 1), s) for i in range(9000) for s in [("big", "mid", "few")[(i % 10 > 5) + (i % 10 > 8)]]]
     rows += [(None, None, None), (None, "", None), (5, rows[5][1], rows[5][2])]
@@ -49,6 +59,6 @@ def test_mix(spark):
     for r in got:
         taken[r[2]] += len((r[1] or "").split())
     want = shares(size)
-    assert all(abs(taken[s] - want[s]) <= 0.08 * want[s] for s in ("big", "mid", "few"))
+    assert all(abs(taken[s] - want[s]) <= 7 for s in ("big", "mid", "few"))  # the longest document
     assert max(Counter(r[0] for r in got if r[0] != 5).values()) <= 3
     assert mixed(df.limit(0)).count() == 0

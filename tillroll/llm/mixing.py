@@ -3,15 +3,18 @@
 Each source gets a share of all words by its weight, at most ``most`` times what
 it has; the excess is shared among the others. The share over the source's size
 is its repetition rate. A document is taken floor(rate) times, and once more
-with a probability equal to the rest of the rate, drawn from a hash of the
-document, so a rerun takes the same documents.
+with a probability equal to the rest of the rate: if a number drawn from a hash of
+the document is low enough. Where documents differ much in length, independent
+draws would miss the target by far. So the limit of each source is moved from the
+rate's rest to where the documents below it have the wanted words. Reruns take the
+same documents, and copies with the same id and text are taken alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import small, table
@@ -63,12 +66,34 @@ def source_rates(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, most: int =
     return ranked.select("source", "source_size", F.least(F.col("weight") * F.lit(level), F.col("source_size") * float(most)).alias("target"))
 
 
-def copies_taken(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Adds ``source_size``, ``target`` and ``copies`` to rows with ``source``, ``size`` and ``draw``."""
-    known = small(rates.withColumnRenamed("source", "of"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("long")
-    return rows.join(known, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("copies", copies)
+def draw_limits(rows: DataFrame, rates: DataFrame, bins: int = 4096, rounds: int = 3) -> DataFrame:
+    """``of`` (a source) and ``limit``: its documents with a lower ``draw`` have the words that whole copies leave of its target.
+
+    Words are counted per bin of draws; the bin where the target is reached is
+    divided again, so no task sorts a source. The last bin counts if most of its
+    words are wanted. Sources that want nothing more have no row.
+    """
+    copies = F.floor(F.col("target") / F.col("source_size"))
+    state = rates.where("source_size > 0").select(
+        F.col("source").alias("of"), (F.col("target") - copies * F.col("source_size")).alias("wanted"), F.lit(0.0).alias("low"), F.lit(0).cast("long").alias("words"))
+    for done in range(rounds):
+        width = float(bins) ** -done
+        near = rows.join(small(state.drop("words")), F.col("source").eqNullSafe(F.col("of")))
+        near = near.where((F.col("draw") >= F.col("low")) & (F.col("draw") < F.col("low") + width))
+        counts = near.groupBy("of", "wanted", "low", F.floor((F.col("draw") - F.col("low")) / width * bins).alias("bin")).agg(F.sum("size").alias("words"))
+        total = F.sum("words").over(Window.partitionBy("of").orderBy("bin"))
+        reached = counts.withColumn("rest", F.col("wanted") - total + F.col("words")).where("rest >= 0 and rest < words")
+        state = reached.select("of", F.col("rest").alias("wanted"), (F.col("low") + F.col("bin") * width / bins).alias("low"), "words")
+    return state.select("of", (F.col("low") + F.when(F.col("wanted") * 2 > F.col("words"), float(bins) ** -rounds).otherwise(0.0)).alias("limit"))
+
+
+def copies_taken(rows: DataFrame, rates: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Adds ``source_size``, ``target`` and ``copies`` to rows with ``source``, ``size`` and ``draw``; ``sizes`` has just these three."""
+    limits = draw_limits(sizes, rates)
+    known = small(rates.join(limits, F.col("source").eqNullSafe(F.col("of")), "left").select(F.col("source").alias("from"), "source_size", "target", "limit"))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    copies = whole + F.coalesce(F.col("draw") < F.col("limit"), F.lit(False)).cast("long")
+    return rows.join(known, F.col("source").eqNullSafe(F.col("from"))).withColumn("copies", copies).drop("from", "limit")
 
 
 def mixed(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", weights: Sequence[int] = WEIGHTS, most: int = 3) -> DataFrame:
@@ -80,7 +105,9 @@ def mixed(docs: DataFrame, text: str = "text", source: str = "source", doc_id: s
     names = docs.columns
     row = F.struct(*[docs[c] for c in names]).alias("row")
     rows = docs.select(row, docs[source].alias("source"), word_count(text).alias("size"), draw(doc_id, text).alias("draw"))
-    taken = copies_taken(rows, source_rates(rows.select("source", "size"), weights, most))
+    sizes = materialise(rows.select("source", "size", "draw"))  # the texts are read twice and never shuffled
+    rates = source_rates(sizes, weights, most)
+    taken = copies_taken(rows, rates, sizes)
     return taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
@@ -88,5 +115,5 @@ def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes."""
     docs = table(spark, folder, "documents")
     rows = materialise(docs.select("doc_id", "source", word_count("text").alias("size"), draw("doc_id", "text").alias("draw")))
-    taken = copies_taken(rows, source_rates(rows))
+    taken = copies_taken(rows, source_rates(rows), rows)
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
