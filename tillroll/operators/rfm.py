@@ -159,6 +159,21 @@ def segment_pairs(scores: DataFrame, points: DataFrame) -> DataFrame:
     return nxt.where(F.col("next_idx") == F.col("idx") + 1).drop("next_idx")
 
 
+def segment_history(scores: DataFrame, points: DataFrame) -> DataFrame:
+    """Validity periods: one row per customer and run of consecutive points with the same segment.
+
+    A period lasts from its first point until the first of the next period; the
+    last one is open. A customer has one row per point here, whatever the lines.
+    """
+    timeline = Window.partitionBy("customer_id").orderBy("idx")
+    scored = scores.join(F.broadcast(points), "ref_day").withColumn("_before", F.lag("segment").over(timeline))
+    starts = scored.where(~F.col("segment").eqNullSafe(F.col("_before")))
+    after = points.agg((F.max("idx") + 1).alias("_end"))
+    return starts.crossJoin(F.broadcast(after)).select(
+        "customer_id", "segment", F.col("ref_day").alias("valid_from"), F.lead("ref_day").over(timeline).alias("valid_to"),
+        (F.coalesce(F.lead("idx").over(timeline), "_end") - F.col("idx")).cast("int").alias("points"))
+
+
 def segment_stability(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """Per consecutive pair of points: customers scored at both and the share keeping the segment."""
     steps = points.alias("a").join(points.alias("b"), F.col("b.idx") == F.col("a.idx") + 1).select(

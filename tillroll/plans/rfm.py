@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import clusters, rfm, star
-from tillroll.params import DEFAULT, RetentionParams
+from tillroll.operators import clusters, rfm, star, suggestions
+from tillroll.params import DEFAULT, SEGMENTS, RetentionParams
 from tillroll.plans.common import clean_lines, clean_table, with_clean
 from tillroll.session import materialise, new_run_folder
 from tillroll.sources import tables
@@ -31,12 +31,30 @@ def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.segment_profile(scores, tables.segment_actions(spark, folder))
 
 
-def _quarter_pairs(clean: DataFrame, params: RetentionParams):
+def _quarter_scores(clean: DataFrame, params: RetentionParams):
     points = rfm.quarter_points(rfm.end_day(clean), params.rfm_quarters)
-    scores = rfm.rfm_scores(_running(clean), points.select("ref_day"))
+    return rfm.rfm_scores(_running(clean), points.select("ref_day")), points
+
+
+def _quarter_pairs(clean: DataFrame, params: RetentionParams):
+    scores, points = _quarter_scores(clean, params)
     return rfm.segment_pairs(scores, points), points
 
 
+def segment_history(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
+    """From when until when each customer was in which segment, for reports as of a past date."""
+    return rfm.segment_history(*_quarter_scores(clean_table(spark, folder), params))
+
+
+def product_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products for each potential loyalist that go with what the customer has bought."""
+    clean = clean_table(spark, folder)
+    customers = scores_at_end(clean).where(F.col("segment") == SEGMENTS[2]).select("customer_id")
+    names = star.dim_product(clean).select("stock_code", "standard_description")
+    return suggestions.suggest(clean, customers).join(names, "stock_code", "left").select(
+        "customer_id", "rank", "stock_code", "standard_description", "score")
+
+
 def segment_stability(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
     pairs, points = _quarter_pairs(clean_table(spark, folder), params)
     return rfm.segment_stability(pairs, points)
@@ -249,3 +267,32 @@ SEGMENT_REVENUE_BY_MONTH_SQL = with_clean(
 FROM clean c JOIN scored s USING (customer_id) GROUP BY 1, 2""",
     _scored_ctes(END_SQL),
 )
+
+_POINT_SCORES = " UNION ALL ".join(f"SELECT customer_id, segment, {i} AS idx, (SELECT d FROM pts WHERE idx = {i}) AS d FROM p{i}" for i in range(8))
+
+SEGMENT_HISTORY_SQL = with_clean(
+    f"""SELECT customer_id, segment, min(d) AS valid_from,
+  lead(min(d)) OVER (PARTITION BY customer_id ORDER BY min(d)) AS valid_to, CAST(count(*) AS INTEGER) AS points
+FROM (SELECT *, idx - row_number() OVER (PARTITION BY customer_id, segment ORDER BY idx) AS run FROM ({_POINT_SCORES}))
+GROUP BY customer_id, segment, run""",
+    _pairs_sql(),
+)
+
+PRODUCT_SUGGESTIONS_SQL = with_clean(
+    """SELECT s.customer_id, CAST(s.rank AS INTEGER) AS rank, s.stock_code, p.description AS standard_description, s.score
+FROM ranked s LEFT JOIN names p USING (stock_code) WHERE s.rank <= 5""",
+    _scored_ctes(END_SQL) + """,
+basket AS (SELECT DISTINCT invoice, stock_code FROM clean),
+sold AS (SELECT stock_code, count(*) AS n FROM basket GROUP BY 1),
+together AS (SELECT a.stock_code AS p, b.stock_code AS q, count(*) AS n FROM basket a JOIN basket b USING (invoice) GROUP BY 1, 2),
+bought AS (SELECT DISTINCT customer_id, stock_code FROM clean WHERE customer_id IN (SELECT customer_id FROM scored WHERE segment = 'Potential Loyalist')),
+fitting AS (
+  SELECT b.customer_id, t.q AS stock_code, round(sum(t.n / sqrt(x.n * y.n)), 6) AS score
+  FROM bought b JOIN together t ON t.p = b.stock_code JOIN sold x ON x.stock_code = t.p JOIN sold y ON y.stock_code = t.q
+  WHERE NOT EXISTS (SELECT 1 FROM bought o WHERE o.customer_id = b.customer_id AND o.stock_code = t.q)
+  GROUP BY 1, 2
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) AS rank FROM fitting WHERE score > 0),
+named AS (SELECT stock_code, description, count(*) AS n FROM clean WHERE description IS NOT NULL GROUP BY 1, 2),
+names AS (SELECT stock_code, arg_max(description, (n, description)) AS description FROM named GROUP BY 1)""",
+)
