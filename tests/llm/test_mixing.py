@@ -39,10 +39,11 @@ def test_documents_of_very_different_length(spark, sf0001):
     rows = mixing_report(spark, sf0001).collect()
     taken, longest = defaultdict(int), defaultdict(int)
     for r in rows:
-        taken[r.target] += r.taken
-        longest[r.target] = max(longest[r.target], r.size)
+        source = r.target, r.source_size
+        taken[source] += r.taken
+        longest[source] = max(longest[source], r.size)
         assert r.taken <= 3 * r.size
-    assert all(abs(taken[t] - t) <= longest[t] for t in taken)
+    assert all(abs(taken[s] - s[0]) <= longest[s] for s in taken)
 
 
 def test_mix(spark):
