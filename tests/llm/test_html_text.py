@@ -18,6 +18,12 @@ CASES = {
     "x &lt; y &amp;&copy; 1 < 2 <3": "x < y &© 1 < 2 <3",
     "<a title=\"a > b\" href='x'>link</a>": "link",
     "<details><summary>S</summary>no</details><td>cell": "S\n\ncell",
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>": "a  b  c\n   d  e\nf  g",
+    "<style>/* { */ .m{display:none} .n{display:none;color:red}/*</style><b class=m>no</b><b class=n>no</b>x": "x",
+    "<style>.m{display:none} .m{display:block}</style><b class=m>yes</b>": "yes",
+    "<style>@media print{.m{display:none}} @media (max-width: 600px){.m,.n{display:none}} .k{x:y}</style><b class=m>yes</b>": "yes",
+    "<style>@import 'a';@media screen and (min-width:40em){.m{display:none}}.n{display:none}</style><b class=m>no</b><b class=n>no</b>x": "x",
+    "<style media=print>b{display:none}</style><b>yes</b>": "yes",
     "": "", "<div": "<div", "</p></b>x": "x",
 }
 
@@ -34,6 +40,15 @@ def test_deep_and_long_pages():
     assert len(visible_text('<a b="' * 3000 + "x")) < 20000
 
 
+def test_long_style_sheets():
+    start = time.perf_counter()
+    many = ",".join(f".c{i}" for i in range(20000))
+    assert visible_text(f"<style>{many}{{display:none}}</style><b class=c19999>no</b>x") == "x"
+    for unclosed in (".a,", "{", "/* ", "@media (", "a{display", "display "):
+        assert visible_text(f"<style>{unclosed * 60000}</style>x") == "x"
+    assert time.perf_counter() - start < 5
+
+
 def test_end_tags_find_their_element_at_any_depth():
     assert visible_text("<svg>" + "<path d='M0 0'/>" * 300 + "</svg>x") == "x"
     assert visible_text("<div hidden>" + "<b>no" * 300 + "</div>x") == "x"

@@ -22,7 +22,12 @@ MARKUP = re.compile(r"<!--|<[!?]|<(/?)([A-Za-z][^\s/>]{0,99})")
 # A tag up to its end or into its next quoted value. Only a quote that follows "=" opens one.
 UNQUOTED = re.compile(r"""(?:[^=>]++|=\s*+(?!["'])[^\s>]*+)*+(?:=\s*+(["']))?""")
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-RULE = re.compile(r"([^{}]{1,2000})\{([^{}]*)\}")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+STYLE_PART = re.compile(r"([^{}]*)([{}]|\Z)")
+DISPLAY = re.compile(r"(?:^|[;\s])display\s*:\s*([a-z-]+)")
+MEDIA_FEATURE = re.compile(r"\(([^()]*)\)")
+WIDTH_LIMIT = re.compile(r"\s*(min|max)-width\s*:\s*(\d{1,6}(?:\.\d{1,6})?)(px|r?em)\s*")
+SCREEN_WIDTH = 1280  # pixels of the screen that pages are laid out for
 SPACES = re.compile(r"[ \t\r\n\f]+")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,6 +64,38 @@ def self_closed(raw: str) -> bool:
     return raw.endswith("/") and all(m.end() < len(raw) for m in ATTRIBUTE.finditer(raw))
 
 
+def on_screen(media: str) -> bool:
+    """Whether one of the comma-separated media queries holds for a screen of the usual width."""
+
+    def holds(query: str) -> bool:
+        if set(MEDIA_FEATURE.sub(" ", query).split()) - {"all", "screen", "only", "and"}:
+            return False
+        limits = [WIDTH_LIMIT.fullmatch(f) for f in MEDIA_FEATURE.findall(query)]
+        pixels = [m and float(m[2]) * (1 if m[3] == "px" else 16) for m in limits]
+        return all(m and (n <= SCREEN_WIDTH if m[1] == "min" else n >= SCREEN_WIDTH) for m, n in zip(limits, pixels))
+
+    return any(holds(q) for q in media.lower().split(","))
+
+
+def read_styles(sheet: str, hidden: set[str]) -> None:
+    """Bring ``hidden`` up to date with a style sheet's rules for screens; of rules for one selector the last counts."""
+    blocks, names = [True], ""
+    for text, mark in STYLE_PART.findall(COMMENT.sub(" ", sheet.lower())):
+        if mark == "{":
+            names = text.rpartition(";")[2].strip()
+            kind, _, rest = names.partition(" ")
+            applies = on_screen(rest) if kind == "@media" else kind in ("@supports", "@layer") or not kind.startswith("@")
+            blocks.append(blocks[-1] and applies)
+            continue
+        if names and blocks[-1] and (display := DISPLAY.findall(text)):
+            simple = {s.strip() for s in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
+            hidden.difference_update(simple)
+            hidden.update(simple if display[-1] == "none" else ())
+        names = ""
+        if len(blocks) > 1:
+            blocks.pop()
+
+
 def tag_end(page: str, at: int, astray: set[int]) -> int:
     """Where the ``>`` of a tag is whose name ends at ``at``; some ``>`` must follow.
 
@@ -146,9 +183,8 @@ def parse(page: str) -> tuple[Element, set[str]]:
             inside = page[at : end.start() if end else len(page)]
             at = end.end() if end else len(page)
             if tag == "style":
-                for names, rule in RULE.findall(inside):
-                    if re.search(r"display\s*:\s*none", rule):
-                        hidden.update(s.strip().lower() for s in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s))
+                if on_screen(element.attributes.get("media", "")):
+                    read_styles(inside, hidden)
             elif tag == "textarea":
                 element.children.append(html.unescape(inside))
         elif tag in VOID:
@@ -288,9 +324,16 @@ def plain(e: Element, hidden: set[str], visible: bool) -> str:
     return "".join(out)
 
 
+def spanned(cell: Element, way: str, most: int) -> int:
+    """How many columns or rows a table cell covers."""
+    n = cell.attributes.get(way, "1")
+    return max(1, min(int(n), most)) if n.isdecimal() and n.isascii() and len(n) < 9 else 1
+
+
 def aligned(e: Element, hidden: set[str], nested: int, visible: bool) -> list[str]:
     """A table's caption, and its rows with the cells of each column below one another."""
     before, rows, todo = [], [], [(c, visible) for c in reversed(e.children)]
+    covered: dict[int, int] = {}  # columns that cells of earlier rows reach into, and for how many rows
     while todo:
         c, see = todo.pop()
         if isinstance(c, str):
@@ -309,8 +352,12 @@ def aligned(e: Element, hidden: set[str], nested: int, visible: bool) -> list[st
                     continue
                 there, look = shown(cell, hidden, see)
                 if there:
-                    span = cell.attributes.get("colspan", "1")
-                    row += [render(cell, hidden, nested, look)] + [[]] * (min(int(span), 50) - 1 if span.isdecimal() and span.isascii() else 0)
+                    while covered.get(len(row)):
+                        row.append([])
+                    wide, high = spanned(cell, "colspan", 50), spanned(cell, "rowspan", 65534)
+                    covered |= {len(row) + i: high for i in range(wide) if high > 1}
+                    row += [render(cell, hidden, nested, look)] + [[]] * (wide - 1)
+            covered = {column: high - 1 for column, high in covered.items() if high > 1}
             rows.append(row)
         else:
             before += render(Element("div", children=[c]), hidden, nested, see)
