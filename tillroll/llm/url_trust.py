@@ -98,12 +98,10 @@ def host_scores(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> Dat
     parts = materialise(parts.select("kind", "host", "to", "is_wide", (F.col("links") / F.col("all") * FOLLOW).alias("part")))
     seeds = materialise(seeds.groupBy("kind", "host").agg(F.sum("weight").alias("score")))
     scores = seeds
-    for done in range(1, rounds + 1):
+    for _ in range(rounds):
         passed = joined(scores, parts.where("is_wide"), parts.where("not is_wide"))
         passed = passed.select("kind", F.col("to").alias("host"), (F.col("score") * F.col("part")).alias("score"))
-        scores = passed.unionByName(seeds).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if done % 4 == 0 or done == rounds:
-            scores = materialise(scores)
+        scores = materialise(passed.unionByName(seeds).groupBy("kind", "host").agg(F.sum("score").alias("score")))
     total = {r.kind: r.total for r in scores.groupBy("kind").agg(F.sum("score").alias("total")).collect()}  # two rows
     of = lambda kind: (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) / total.get(kind, 1.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
