@@ -22,6 +22,7 @@ from tillroll.llm.frames import small
 from tillroll.session import materialise
 
 WIDE = 1000
+PART_ROWS = 1_000_000  # rows in a part of the tables that every round reads or writes
 FOLLOW = 0.85  # the rest of each host's score comes from the seeds
 ROUNDS = 32  # leaves out less than FOLLOW ** ROUNDS, about half a hundredth
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -86,7 +87,9 @@ def host_scores(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> Dat
     ways = F.array(F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to")),
                    F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to")))
     steps = materialise(pairs.select("links", F.explode(ways).alias("way")).select("way.*", "links"))
-    most = F.lit(steps.count() / 2 / WIDE)
+    seeds = materialise(seeds.groupBy("kind", "host").agg(F.sum("weight").alias("score")))
+    count = steps.count()
+    most, files = F.lit(count / 2 / WIDE), (count + seeds.count()) // PART_ROWS + 1
     starts = materialise(steps.groupBy("kind", "host").agg(F.sum("links").alias("all"), (F.count("*") > most).alias("is_wide")))
     wide = F.broadcast(starts.where("is_wide").select("kind", "host"))  # fewer than WIDE of each kind
 
@@ -95,13 +98,12 @@ def host_scores(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> Dat
         return other_steps.join(values, ["kind", "host"]).unionByName(wide_steps.join(few, ["kind", "host"]))
 
     parts = joined(starts, steps.join(wide, ["kind", "host"], "left_semi"), steps.join(wide, ["kind", "host"], "left_anti"))
-    parts = materialise(parts.select("kind", "host", "to", "is_wide", (F.col("links") / F.col("all") * FOLLOW).alias("part")))
-    seeds = materialise(seeds.groupBy("kind", "host").agg(F.sum("weight").alias("score")))
-    scores = seeds
+    parts = materialise(parts.select("kind", "host", "to", "is_wide", (F.col("links") / F.col("all") * FOLLOW).alias("part")).coalesce(files))
+    scores = seeds = seeds.coalesce(files)
     for _ in range(rounds):
         passed = joined(scores, parts.where("is_wide"), parts.where("not is_wide"))
         passed = passed.select("kind", F.col("to").alias("host"), (F.col("score") * F.col("part")).alias("score"))
-        scores = materialise(passed.unionByName(seeds).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        scores = materialise(passed.unionByName(seeds).groupBy("kind", "host").agg(F.sum("score").alias("score")).coalesce(files))
     total = {r.kind: r.total for r in scores.groupBy("kind").agg(F.sum("score").alias("total")).collect()}  # two rows
     of = lambda kind: (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) / total.get(kind, 1.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
