@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 import pytest
 
-from tillroll.plans import rfm
+from tillroll.plans import model, rfm
 from tillroll.sources import tables
-from tillroll.sources.sinks import MissingTablesError, require_tables, save_table
+from tillroll.sources.sinks import MissingTablesError, read_table, require_tables, save_table
 
 
 def test_csv_scan_uses_fixed_types(spark, tmp_path):
@@ -25,17 +25,29 @@ def test_csv_scan_uses_fixed_types(spark, tmp_path):
     assert rows["536366"]["customer_id"] is None
 
 
-def test_require_tables_names_the_missing_ones(spark, tmp_path):
-    save_table(spark.range(3), str(tmp_path), "present_table")
-    require_tables(spark, ["present_table"])
+def test_a_run_reads_only_its_own_tables(spark, tmp_path):
+    mine, other = str(tmp_path / "mine"), str(tmp_path / "other")
+    save_table(spark.range(3), other, "absent_table")
+    save_table(spark.range(3), mine, "present_table")
+    require_tables(spark, mine, ["present_table"])
     with pytest.raises(MissingTablesError, match="absent_table"):
-        require_tables(spark, ["present_table", "absent_table"])
+        require_tables(spark, mine, ["present_table", "absent_table"])
+    with pytest.raises(MissingTablesError, match="present_table"):
+        read_table(spark, str(tmp_path / "empty"), "present_table")
+
+
+def test_a_replaced_table_stays_readable_for_its_readers(spark, tmp_path):
+    out = str(tmp_path)
+    old = save_table(spark.range(3), out, "numbers")
+    save_table(old.where("id > 0"), out, "numbers")
+    assert read_table(spark, out, "numbers").count() == 2 and old.count() == 3
 
 
 def test_stale_segment_table_is_refused(spark, tmp_path):
-    df = spark.createDataFrame([(1, date(2024, 1, 31)), (2, date(2024, 1, 31))], "customer_id BIGINT, reference_date DATE")
-    path = str(tmp_path / "seg")
-    df.write.parquet(path)
-    assert rfm.load_segments(spark, path, date(2024, 1, 31), 2).count() == 2
-    with pytest.raises(rfm.StaleSegmentsError):
-        rfm.load_segments(spark, path, date(2024, 2, 29), 2)
+    out, end = str(tmp_path), date(2024, 1, 31)
+    clean = spark.createDataFrame([(1, end), (2, end), (2, end)], "customer_id BIGINT, invoice_day DATE")
+    save_table(clean.distinct().withColumnRenamed("invoice_day", "reference_date"), out, "customer_segments")
+    assert rfm.load_segments(spark, out, clean).count() == 2
+    for newer in ((2, date(2024, 2, 29)), (3, end)):
+        with pytest.raises(rfm.StaleSegmentsError):
+            model.refresh_scores(clean.union(spark.createDataFrame([newer], clean.schema)), out)

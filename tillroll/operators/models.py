@@ -292,6 +292,26 @@ def rank_by_risk(scored: DataFrame, top_k: int) -> DataFrame:
     return ranked.withColumn("top500", F.col("rank") <= top_k).drop("_neg", "_pid", "_rn", "_off", "_id")
 
 
+def list_changes(old: tuple[DataFrame, DataFrame, DataFrame], new: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
+    """One row per customer on either contact list, with both ranks and segments and what was bought after the old data end.
+
+    Each state has clean lines, a segment per customer, and the list. Lines dated
+    up to the old end don't count as bought since, even if they came later.
+    """
+    on_list = [state[2].select("customer_id", F.col("rank").alias(f"{age}_rank")) for age, state in (("old", old), ("new", new))]
+    listed = on_list[0].join(on_list[1], "customer_id", "full")
+    for age, state in (("old", old), ("new", new)):
+        listed = listed.join(state[1].select("customer_id", F.col("segment").alias(f"{age}_segment")), "customer_id", "left")
+    end = old[0].agg(F.max("invoice_day").alias("end"))  # one row
+    later = new[0].join(F.broadcast(end), F.col("invoice_day") > F.col("end"))
+    invoices = later.groupBy("customer_id", "invoice").agg(F.sum(F.col("total_price").cast("decimal(18,2)")).alias("value"))
+    since = invoices.groupBy("customer_id").agg(F.count("*").alias("invoices"), F.sum("value").cast("double").alias("revenue"))
+    change = F.when(F.col("old_rank").isNull(), "enters").when(F.col("new_rank").isNull(), "leaves").otherwise("stays")
+    return listed.join(since, "customer_id", "left").select(
+        "customer_id", "old_rank", "new_rank", change.alias("change"), "old_segment", "new_segment",
+        F.coalesce("invoices", F.lit(0)).alias("invoices_since"), F.coalesce("revenue", F.lit(0.0)).alias("revenue_since"))
+
+
 def top_summary(ranked: DataFrame) -> DataFrame:
     total = ranked.agg(F.sum("rev_at_risk").alias("_all"))
     top = ranked.where("top500").agg(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import report, reports, star
+from tillroll.operators.cleaning import CLEAN_COLUMNS
 from tillroll.params import DEFAULT, RetentionParams
 from tillroll.plans import churn, model, rfm
 from tillroll.plans.cleaning import clean_retail_lines
@@ -16,7 +17,7 @@ from tillroll.plans.common import clean_table
 from tillroll.plans.star import STAR_TABLES, build_star
 from tillroll.session import materialise, new_run_folder
 from tillroll.sources import tables
-from tillroll.sources.sinks import export_csv, require_tables, save_table
+from tillroll.sources.sinks import export_csv, read_table, require_tables, save_table, table_counts, written_tables
 
 
 def _customer_inputs(spark: SparkSession, folder: str, params: RetentionParams):
@@ -55,17 +56,16 @@ EXPORT_NEEDS = (*STAR_TABLES, "customer_segments", "churn_scores")
 
 
 def export_bi(spark: SparkSession, out: str, actions: DataFrame, params: RetentionParams = DEFAULT) -> DataFrame:
-    """Write the BI CSV folders from the tables of a run; fails first if any is missing."""
-    require_tables(spark, EXPORT_NEEDS)
-    fact, dim_date, dim_product, dim_customer = (spark.table(n) for n in ("fact_sales", "dim_date", "dim_product", "dim_customer"))
-    scores = spark.table("churn_scores")
+    """Write the BI CSV folders from the tables of the run in ``out``; fails first if it lacks any."""
+    require_tables(spark, out, EXPORT_NEEDS)
+    dim_date, dim_customer, dim_product, fact, segments, scores = (read_table(spark, out, n) for n in EXPORT_NEEDS)
     bi = f"{out}/bi"
     export_csv(fact, bi, "fact_sales")
     export_csv(dim_date, bi, "dim_date", single_file=True)
     export_csv(dim_product, bi, "dim_product", single_file=True)
     export_csv(reports.monthly_overview(fact, dim_date), bi, "monthly_overview", single_file=True)
     export_csv(reports.cohort_retention(fact, dim_customer, params.max_cohort_months), bi, "cohort_retention", single_file=True)
-    customers = save_table(report.bi_customer(dim_customer, spark.table("customer_segments"), scores), out, "bi_customer")
+    customers = save_table(report.bi_customer(dim_customer, segments, scores), out, "bi_customer")
     export_csv(customers, bi, "customers")
     top = report.top_report(scores, dim_customer, actions)
     report.check_top_report(top, scores.count(), params.top_k)
@@ -87,28 +87,30 @@ class StepFailed(RuntimeError):
 
 
 class Steps:
-    """The pipeline steps over one run folder; each writes its tables below ``out``.
-
-    A step reads what earlier steps wrote (registered as views), so a run can
-    resume at any step as long as the folder holds the earlier tables.
-    """
-
-    ORDER = ("cleaning", "star", "churn_study", "rfm", "model", "sensitivity", "export")
+    """The pipeline steps over one run folder; each reads what earlier steps wrote there and writes its own tables."""
+
+    NEEDS = {
+        "cleaning": (),
+        "star": ("clean_retail",),
+        "churn_study": ("clean_retail",),
+        "rfm": ("clean_retail",),
+        "model": ("clean_retail", "customer_segments"),
+        "sensitivity": ("clean_retail",),
+        "export": EXPORT_NEEDS,
+    }
     WRITES = {
-        "cleaning": ("clean_retail", "cleaning_log", "matched_sales"),
+        "cleaning": ("clean_retail", "cleaning_log"),
         "star": STAR_TABLES,
-        "churn_study": ("churn_grid_summary",),
         "rfm": ("customer_segments",),
-        "model": ("churn_scores", "churn_top500"),
-        "sensitivity": ("threshold_sensitivity",),
-        "export": ("bi_customer",),
+        "model": ("churn_scores",),
     }
+    ORDER = tuple(NEEDS)
 
     def __init__(self, spark: SparkSession, folder: str, out: str, params: RetentionParams = DEFAULT):
         self.spark, self.folder, self.out, self.params = spark, folder, out, params
 
     def _clean(self) -> DataFrame:
-        return self.spark.table("clean_retail")
+        return read_table(self.spark, self.out, "clean_retail").select(*CLEAN_COLUMNS)
 
     def run(self, name: str) -> None:
         fn: Callable[[], object] = getattr(self, f"_{name}")
@@ -127,22 +129,21 @@ class Steps:
         rfm.build_segments(self._clean(), tables.segment_actions(self.spark, self.folder), self.out, self.params)
 
     def _model(self) -> None:
-        model.run_model_job(model.inputs_of(self._clean()), self.out, self.params)
+        clean = self._clean()
+        rfm.load_segments(self.spark, self.out, clean)
+        model.run_model_job(model.inputs_of(clean), self.out, self.params)
 
     def _sensitivity(self) -> None:
         save_table(model.sensitivity_of(model.inputs_of(self._clean()), self.params), self.out, "threshold_sensitivity")
 
     def _export(self) -> None:
+        star.assert_reconciled(star.reconciliation(self._clean(), read_table(self.spark, self.out, "fact_sales")))
         export_bi(self.spark, self.out, tables.segment_actions(self.spark, self.folder), self.params)
 
-    def reload(self, names) -> None:
-        """Register the tables an earlier run wrote below ``out`` as views."""
-        for name in names:
-            path = f"{self.out}/{name}"
-            try:
-                self.spark.read.parquet(path).createOrReplaceTempView(name)
-            except Exception:
-                continue
+    def check_resume(self, order: Sequence[str]) -> None:
+        """Fail before any work if the steps in ``order`` need a table that neither they nor earlier ones have written."""
+        own = {t for step in order for t in self.WRITES.get(step, ())}
+        require_tables(self.spark, self.out, {t for step in order for t in self.NEEDS[step]} - own)
 
 
 def run_all(
@@ -151,20 +152,19 @@ def run_all(
     params: RetentionParams = DEFAULT,
     out: str | None = None,
     start_at: str | None = None,
+    stop_before: str | None = None,
 ) -> DataFrame:
-    """Run every step in order; stop at the first failure; resume at ``start_at`` in ``out``.
+    """Run every step in order; stop at the first failure; resume at ``start_at`` on the tables of the run in ``out``.
 
     Returns one row per step run: name, status and seconds.
     """
+    for step in (start_at, stop_before):
+        if step is not None and step not in Steps.ORDER:
+            raise ValueError(f"unknown step {step!r}; steps are {', '.join(Steps.ORDER)}")
     out = out or new_run_folder(spark, "all")
     steps = Steps(spark, folder, out, params)
-    order = list(Steps.ORDER)
-    if start_at is not None:
-        if start_at not in order:
-            raise ValueError(f"unknown step {start_at!r}; steps are {', '.join(order)}")
-        earlier = order[: order.index(start_at)]
-        steps.reload([t for s in earlier for t in Steps.WRITES[s]] + ["dim_date", "dim_customer", "dim_product"])
-        order = order[order.index(start_at):]
+    order = Steps.ORDER[Steps.ORDER.index(start_at) if start_at else 0:Steps.ORDER.index(stop_before) if stop_before else None]
+    steps.check_resume(order)
     rows = []
     for name in order:
         t0 = time.perf_counter()
@@ -176,3 +176,25 @@ def run_all(
     return spark.createDataFrame(rows, "step STRING, status STRING, seconds DOUBLE").withColumn(
         "run_folder", F.lit(out)
     )
+
+
+REPORTED_AS = {"clean_retail": "clean_retail_lines", "customer_segments": "rfm_segmentation", "churn_scores": "churn_model_top500"}
+
+
+def run_tables(spark: SparkSession, out: str, earlier: dict[str, str]) -> DataFrame:
+    """The tables of a finished run that later steps or reports read: step, rows, and whether the version in ``earlier`` still stands."""
+    written = written_tables(spark, out)
+    steps = {name: number for number, step in enumerate(Steps.ORDER, 1) for name in Steps.WRITES.get(step, ())}
+    rows = [(name, REPORTED_AS.get(name, name), number, written.get(name) == earlier.get(name)) for name, number in steps.items()]
+    known = F.broadcast(spark.createDataFrame(rows, "name string, reported string, step_no int, reused boolean"))
+    counts = table_counts(spark, out, steps).withColumnRenamed("table_name", "name")
+    return counts.join(known, "name").select(F.col("reported").alias("table_name"), "step_no", "row_count", "reused")
+
+
+def resume_run(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT, out: str | None = None) -> DataFrame:
+    """Build the tables up to the star schema, resume the run there as after an interruption, and list its tables."""
+    out = out or new_run_folder(spark, "resumed")
+    run_all(spark, folder, params, out, stop_before="churn_study")
+    earlier = written_tables(spark, out)
+    run_all(spark, folder, params, out, start_at="churn_study")
+    return run_tables(spark, out, earlier)

@@ -9,11 +9,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import models, rfm, snapshots, star
+from tillroll.operators import cleaning, models, rfm, snapshots, star
 from tillroll.params import DEFAULT, RetentionParams
 from tillroll.plans.common import clean_lines, clean_table
+from tillroll.plans.feed import merged_lines
+from tillroll.plans.rfm import load_segments, scores_at_end
 from tillroll.session import materialise, new_run_folder
-from tillroll.sources.sinks import save_table
+from tillroll.sources import tables
+from tillroll.sources.sinks import read_table, save_table
 
 TOP_COLUMNS = [
     "customer_id", "rank", "top500", "segment", "p_churn", "rev90_est", "rev_at_risk",
@@ -194,8 +197,14 @@ def churn_model_top500_table(spark: SparkSession, folder: str, params: Retention
     return _top500(spark, folder, params)
 
 
-def top_summary(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
-    return models.top_summary(materialise(_top500(spark, folder, params)))
+def top_summary(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT, out: str | None = None) -> DataFrame:
+    """Figures of the contact list; its customers per segment are written as ``top500_segments``."""
+    return write_summary(materialise(_top500(spark, folder, params)), out or new_run_folder(spark, "top-summary"))
+
+
+def write_summary(scores: DataFrame, out: str) -> DataFrame:
+    save_table(scores.where("top500").groupBy("segment").agg(F.count("*").alias("customers")), out, "top500_segments")
+    return save_table(models.top_summary(scores), out, "top_summary")
 
 
 def roi_estimate(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
@@ -288,10 +297,7 @@ def run_model_job(inp: Inputs, out: str, params: RetentionParams = DEFAULT) -> D
     save_table(models.backtest(bt, params.top_k), out, "top_k_backtest")
     save_table(models.capture_curve(bt, params.capture_ks), out, "capture_curve")
     scores = save_table(score_latest(s, inp), out, "churn_scores")
-    save_table(models.top_summary(scores), out, "top_summary")
-    save_table(
-        scores.where("top500").groupBy("segment").agg(F.count(F.lit(1)).alias("customers")), out, "top500_segments"
-    )
+    write_summary(scores, out)
     save_table(models.roi_estimate(scores, params), out, "roi_estimate")
     return save_table(scores.where("top500").orderBy("rank"), out, "churn_top500")
 
@@ -301,7 +307,34 @@ def churn_model_top500(spark: SparkSession, folder: str, params: RetentionParams
     out = new_run_folder(spark, "model")
     clean = save_table(clean_lines(spark, folder), out, "clean_retail")
     run_model_job(inputs_of(clean), out, params)
-    return spark.table("churn_scores")
+    return read_table(spark, out, "churn_scores")
+
+
+def refresh_scores(clean: DataFrame, out: str, params: RetentionParams = DEFAULT) -> DataFrame:
+    """Score the customers of ``clean`` and replace the scores and the contact list of the run in ``out``.
+
+    Fails before any model is trained if the run's segment table is missing or belongs to other lines.
+    """
+    load_segments(clean.sparkSession, out, clean)
+    inp = inputs_of(clean)
+    scores = save_table(score_latest(Snapshots(inp, params), inp), out, "churn_scores")
+    save_table(scores.where("top500").orderBy("rank"), out, "churn_top500")
+    return scores
+
+
+def refresh_contact_list(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT, out: str | None = None) -> DataFrame:
+    """Merge the feed, score again, and tell who enters, stays on or leaves the contact list and who has bought since.
+
+    One row per customer on the old or the new list. The new scores and list replace the old ones in ``out``.
+    """
+    out = out or new_run_folder(spark, "contacts")
+    states = []
+    for raw in (tables.retail_lines(spark, folder), merged_lines(spark, folder)):
+        clean = materialise(cleaning.clean_from_matched(cleaning.match_cancellations(raw, tables.service_codes(spark, folder))))
+        segments = save_table(scores_at_end(clean).withColumnRenamed("ref_day", "reference_date"), out, "customer_segments")
+        refresh_scores(clean, out, params)
+        states.append((clean, segments, read_table(spark, out, "churn_top500")))
+    return models.list_changes(*states)
 
 
 def churn_rate_by_country(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:

@@ -10,7 +10,7 @@ from tillroll.params import DEFAULT, SEGMENTS, RetentionParams
 from tillroll.plans.common import clean_lines, clean_table, with_clean
 from tillroll.session import materialise, new_run_folder
 from tillroll.sources import tables
-from tillroll.sources.sinks import save_table
+from tillroll.sources.sinks import read_table, save_table
 
 
 def _running(clean: DataFrame) -> DataFrame:
@@ -55,9 +55,12 @@ def product_suggestions(spark: SparkSession, folder: str) -> DataFrame:
         "customer_id", "rank", "stock_code", "standard_description", "score")
 
 
-def segment_stability(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
+def segment_stability(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT, out: str | None = None) -> DataFrame:
+    """Share of customers in the same segment from quarter to quarter; their weighted mean is written as ``segment_stability_summary``."""
     pairs, points = _quarter_pairs(clean_table(spark, folder), params)
-    return rfm.segment_stability(pairs, points)
+    stability = materialise(rfm.segment_stability(pairs, points))
+    save_table(rfm.weighted_stability(stability), out or new_run_folder(spark, "stability"), "segment_stability_summary")
+    return stability
 
 
 def transition_matrix(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
@@ -158,16 +161,14 @@ class StaleSegmentsError(RuntimeError):
     """Raised when a written segment table does not belong to the current clean table."""
 
 
-def load_segments(spark: SparkSession, path: str, expected_end, expected_customers: int) -> DataFrame:
-    """Re-read a written segment table and check it matches the current data end and size."""
-    seg = spark.read.parquet(path)
-    got = seg.agg(F.max("reference_date").alias("end"), F.count(F.lit(1)).alias("n")).first()
-    if got["end"] != expected_end or got["n"] != expected_customers:
-        raise StaleSegmentsError(
-            f"segment table at {path} has end {got['end']} and {got['n']} rows; "
-            f"expected {expected_end} and {expected_customers}"
-        )
-    return seg
+def load_segments(spark: SparkSession, out: str, clean: DataFrame) -> DataFrame:
+    """The segment table of the run in ``out``; fails if it is missing or has another data end or size than ``clean``."""
+    segments = read_table(spark, out, "customer_segments")
+    got = segments.agg(F.max("reference_date").alias("end"), F.count("*").alias("n")).first()
+    due = clean.agg(F.max("invoice_day").alias("end"), F.countDistinct("customer_id").alias("n")).first()
+    if got != due:
+        raise StaleSegmentsError(f"segment table in {out} has end {got['end']} and {got['n']} rows; expected {due['end']} and {due['n']}")
+    return segments
 
 
 # ---- DuckDB SQL --------------------------------------------------------------

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import reports, star
+from tillroll.operators import cleaning, reports, star, star_changes
 from tillroll.params import DEFAULT
 from tillroll.plans.common import clean_lines, clean_table, sql_round, with_clean
 from tillroll.plans.cleaning import clean_retail_lines
+from tillroll.plans.feed import MERGE_FEED_INTO_LINES_SQL, merged_lines
 from tillroll.session import materialise, new_run_folder
 from tillroll.sources import tables
-from tillroll.sources.sinks import export_csv, save_table, table_counts
+from tillroll.sources.sinks import export_csv, read_table, save_table, table_counts
 
 # mean price in cents, rounded half up, in integer arithmetic on micro-units
 R_AVG = (
@@ -18,7 +22,8 @@ R_AVG = (
     " // (2 * count(*) * 10000))::DOUBLE / 100"
 )
 
-STAR_TABLES = ("dim_date", "dim_customer", "dim_product", "fact_sales")
+STAR_KEYS = {"dim_date": "date_key", "dim_customer": "customer_id", "dim_product": "stock_code"}
+STAR_TABLES = (*STAR_KEYS, "fact_sales")
 
 
 class DimensionKeyError(AssertionError):
@@ -65,7 +70,31 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "star")
     clean = clean_retail_lines(spark, folder, out)
     build_star(clean, out)
-    return table_counts(spark, STAR_TABLES)
+    return table_counts(spark, out, STAR_TABLES)
+
+
+def refresh_star(spark: SparkSession, clean: DataFrame, out: str) -> DataFrame:
+    """Replace the star tables of the run in ``out`` by those of ``clean`` and count the differences per table.
+
+    Fails if the run has no star tables yet, and on the checks of ``build_star``.
+    """
+    old = {name: read_table(spark, out, name) for name in STAR_TABLES}
+    new = build_star(clean, out)
+    parts = []
+    for name in STAR_TABLES:
+        key = STAR_KEYS.get(name)
+        changes = star_changes.dimension_changes(old[name], new[name], key) if key else star_changes.row_changes(old[name], new[name])
+        counts = [df[name].agg(F.count("*").alias(alias)) for df, alias in ((old, "old_rows"), (new, "new_rows"))]
+        parts.append(counts[0].crossJoin(counts[1]).crossJoin(changes).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_star_schema(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring the star tables up to date with the feed files; one row per table tells what was added, changed and removed."""
+    out = out or new_run_folder(spark, "star-refresh")
+    build_star(materialise(clean_lines(spark, folder)), out)
+    matched = cleaning.match_cancellations(merged_lines(spark, folder), tables.service_codes(spark, folder))
+    return refresh_star(spark, materialise(cleaning.clean_from_matched(matched)), out)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,6 +266,24 @@ DIM_CUSTOMER_SQL = with_star("SELECT * FROM dim_customer")
 DIM_PRODUCT_SQL = with_star("SELECT * FROM dim_product")
 FACT_SALES_SQL = with_star("SELECT * FROM fact_sales")
 
+# The same queries with the feed merged into the lines.
+_MERGED = f"WITH merged_lines AS ({MERGE_FEED_INTO_LINES_SQL}), retail_lines AS (SELECT * FROM merged_lines), "
+_STATES = ", ".join(
+    f"old_{name} AS ({sql}), new_{name} AS ({_MERGED}{sql.removeprefix('WITH ')})"
+    for name, sql in zip(STAR_TABLES, (DIM_DATE_SQL, DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, FACT_SALES_SQL))
+)
+_CHANGES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM old_{name}) AS old_rows, (SELECT count(*) FROM new_{name}) AS new_rows,
+  (SELECT count(*) FROM new_{name} WHERE {key} NOT IN (SELECT {key} FROM old_{name})) AS added,
+  (SELECT count(*) FROM (SELECT * FROM new_{name} EXCEPT SELECT * FROM old_{name}) WHERE {key} IN (SELECT {key} FROM old_{name})) AS changed,
+  (SELECT count(*) FROM old_{name} WHERE {key} NOT IN (SELECT {key} FROM new_{name})) AS removed"""
+    for name, key in STAR_KEYS.items()
+)
+REFRESH_STAR_SCHEMA_SQL = f"""WITH {_STATES} {_CHANGES}
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM old_fact_sales), (SELECT count(*) FROM new_fact_sales),
+  (SELECT count(*) FROM (SELECT * FROM new_fact_sales EXCEPT ALL SELECT * FROM old_fact_sales)), 0,
+  (SELECT count(*) FROM (SELECT * FROM old_fact_sales EXCEPT ALL SELECT * FROM new_fact_sales))"""
+
 KEY_VIOLATIONS_SQL = with_star(
     """SELECT 'dim_date' AS table_name, count(*) FILTER (WHERE date_key IS NULL) AS null_keys,
        (SELECT count(*) FROM (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys

@@ -2,15 +2,24 @@
 
 A job writes each result as Parquet below its run folder and reads it back, so
 later steps start from the written table instead of re-running the lineage.
-The written tables are also registered as temporary views under their names,
-which is what ``require_tables`` checks before an export.
+
+A run folder keeps a list of its tables, and tables are read through that list
+only. So a run never sees a table of another run, nor one whose writing was cut
+short. Each write of a table gets a folder of its own: whoever still reads the
+table that it replaces reads on undisturbed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LIST = "written_tables"
 
 
 class MissingTablesError(RuntimeError):
@@ -18,20 +27,45 @@ class MissingTablesError(RuntimeError):
 
 
 def save_table(df: DataFrame, folder: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Replace table ``name`` below ``folder`` with ``df`` and return the written table."""
-    path = f"{folder.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite")
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
-    written = df.sparkSession.read.parquet(path)
-    if cols:
-        written = written.select(*df.columns)
-    written.createOrReplaceTempView(name)
+    """Write ``df`` as table ``name`` of the run in ``folder``, in place of an older one, and return the written table."""
+    spark, folder, version = df.sparkSession, folder.rstrip("/"), uuid.uuid4().hex[:12]
+    path = f"{folder}/{name}/{version}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    entry = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"))
+    entry.write.mode("overwrite").parquet(f"{folder}/{LIST}/table_name={name}")
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def written_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and version of each table that the run in ``folder`` has written; a new write is a new version."""
+    try:
+        rows = spark.read.schema("version string, table_name string").parquet(f"{folder.rstrip('/')}/{LIST}").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r["table_name"]: r["version"] for r in rows}
+
+
+def require_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, str]:
+    """The list of the run's tables; fails and names those of ``names`` that it lacks."""
+    written = written_tables(spark, folder)
+    if missing := sorted(set(names) - set(written)):
+        raise MissingTablesError(f"missing tables in {folder}: {', '.join(missing)}")
     return written
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` of the run in ``folder``; fails if that run has not written it."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}/{require_tables(spark, folder, [name])[name]}")
+
+
+def table_counts(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
+    """One row per table of the run in ``folder``: its name and row count."""
+    counts = [read_table(spark, folder, n).agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def export_csv(df: DataFrame, folder: str, name: str, single_file: bool = False) -> str:
     """Write a report table as a CSV folder with a header row.
 
@@ -42,26 +76,3 @@ def export_csv(df: DataFrame, folder: str, name: str, single_file: bool = False)
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
     return path
-
-
-def require_tables(spark: SparkSession, names: Iterable[str]) -> None:
-    """Fail before any work when a needed table is missing."""
-    missing = sorted(n for n in names if not spark.catalog.tableExists(n))
-    if missing:
-        raise MissingTablesError(f"missing tables: {', '.join(missing)}")
-
-
-def table_counts(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """One row per table: its name and row count (one union of count aggregates)."""
-    from pyspark.sql import functions as F
-
-    parts = [
-        spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("table_name"), "row_count"
-        )
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
