@@ -57,6 +57,24 @@ def test_typed_and_chained_assignments():
     assert literals("PASSWORD=p4ss=w0rdXy") == ["p4ss=w0rdXy"] and literals('API_KEY=Zm9vYmE= "image"') == ["Zm9vYmE="]
 
 
+def test_subscripts_brackets_blocks_and_elements():
+    for before, after in (
+        ("config['auth_secret'] = '", "'"), ('os.environ["DB_PWD"] = "', '"'), ('db_pwd = """', '"""'), ("db_pwd = '''", "'''"),
+        ('db_pwd = ("', '")'), ('db_pwd = [\n  "', '",\n]'), ('accounts = {"db_pwd": "', '"}'), ("a" * 300 + '_db_pwd = "', '"'),
+        ("<db_pwd>", "</db_pwd>"), ('<add key="DB_PWD" value="', '"/>'), ('<string name="db_pwd">', "</string>"),
+    ):
+        assert literals(before + "k9!fQ2#zLm" + after) == ["k9!fQ2#zLm"], before
+    assert literals('db_pwds = {"auth_secret": ["k9!fQ2#zLm", "Zx81-qq07-LmNo"]}') == ["Zx81-qq07-LmNo", "k9!fQ2#zLm"]
+    assert literals('token_kinds = ["access", "refresh"]') == literals('<td id="token">some Plain words</td>') == []
+
+
+def test_unclosed_quotes_and_brackets_take_linear_time():
+    start = time.process_time()
+    for piece in ('a = """ ', 'a=["', 'k=["x",', 'key="a" ', "<a", "a_"):
+        secrets(piece * 50000)
+    assert time.process_time() - start < 10
+
+
 def test_long_values_are_whole():
     key = "".join(random.Random(1).choices(string.ascii_letters + string.digits + "+/", k=20000)) + "xXx" + "Q7"
     assert literals(f'signing_key = "{key}"') == literals(f"SIGNING_KEY={key}") == literals(f'K = "{key}"\nauth_secret = K') == [key]

@@ -2,8 +2,9 @@
 
 Assignments are read from the text wherever a line looks like source code or
 configuration: ``name = literal``, ``name: literal``, ``"name": "literal"``,
-``NAME=literal``, ``name: type = literal``, ``name = name = literal``, and sums
-of strings. Constants are carried along, so a
+``NAME=literal``, ``name: type = literal``, ``name = name = literal``,
+``names["name"] = literal``, ``name = [literal, literal]``, sums of strings, and
+XML elements and entries. Constants are carried along, so a
 literal that reaches a sensitive name through other names is found where it is
 written. A literal's score weighs how sensitive the name is against how much
 the value looks like a placeholder or plain language.
@@ -30,11 +31,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "literal")
 
-NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,99}"
-LITERAL = r""""(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'"""
+NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+BLOCK = r"""\"{3}(?:[^"\\]++|\\[\s\S]|"(?!""))*+\"{3}|'{3}(?:[^'\\]++|\\[\s\S]|'(?!''))*+'{3}"""
+LITERAL = BLOCK + r"""|"(?:[^"\\\n]++|\\.)*+"|'(?:[^'\\\n]++|\\.)*+'"""
 PART = re.compile(rf"{LITERAL}|[A-Za-z0-9_./=$%!@#^&*~-][A-Za-z0-9_.+/=$%!@#^&*~-]*+", re.ASCII)
 PLUS = re.compile(r"[\x20\t]*+\+[\x20\t]*+")
-TARGET = re.compile(rf"""(?<![A-Za-z0-9_.-])({NAME})["']?[\x20\t]*(:=|=>|[:=])[\x20\t]*""", re.ASCII)
+TARGET = re.compile(rf"""(?<![A-Za-z0-9_.-])({NAME})["']?\]?[\x20\t]*(:=|=>|[:=])[\x20\t]*""", re.ASCII)
+OPEN = re.compile(r"[\[({]\s*+")
+QUOTED = re.compile(LITERAL)
+COMMA = re.compile(r"\s*+,\s*+")
+KEYED = re.compile(r"\s*+(?:=>|[:=])")  # behind the first string in brackets: a mapping, whose pairs are read one by one
+# <name>value</name>, and elements whose key or name is an attribute.
+ELEMENT = re.compile(rf"""(?:<|\b(?:key|name|id)=["'])({NAME})(?:["']\s++value=["']([^"'<>\n]++)["']|["']?>([^<>\s]++)</)""", re.ASCII)
 # What can stand between a name and the "=" before its value: a type, or another name. No type goes past a single
 # colon or "=", so that each part of a text is read for one name only.
 WORD = r"[A-Za-z_$][A-Za-z0-9_.$-]*+(?:::[A-Za-z0-9_]++)*+"
@@ -115,12 +123,28 @@ def value_weight(value: Value) -> float:
     return min(1.0, entropy / 4) * (0.5 if value.kinds.bit_count() < 2 else 1.0)
 
 
+def quoted(match: re.Match[str]) -> Value:
+    """The value of a string, without its quotes."""
+    marks = 3 if len(match[0]) >= 6 and match[0][:3] in ('"""', "'''") else 1
+    return written(match[0][marks:-marks], (match.start() + marks, match.end() - marks))
+
+
+def element_values(text: str, least: float) -> set[Value]:
+    """Values of XML elements and entries with a sensitive name."""
+    found = set()
+    for m in ELEMENT.finditer(text):
+        if name_weight(m[1]) >= least:
+            part = 2 if m[2] else 3
+            value = written(m[part], m.span(part))
+            if name_weight(m[1]) * value_weight(value) >= least:
+                found.add(value)
+    return found
+
+
 def assigned_literals(text: str, least: float = 0.5) -> list[Span]:
     """Literals whose value reaches a sensitive name, directly or through earlier constants."""
-    if ":" not in text and "=" not in text:
-        return []
     constants: dict[str, Value] = {}
-    found: set[Value] = set()
+    found = element_values(text, least)
     at = 0
     while target := TARGET.search(text, at):
         at, names, known = target.end(), [target[1]], [target[1]]
@@ -132,12 +156,24 @@ def assigned_literals(text: str, least: float = 0.5) -> list[Span]:
             names.append(link[1])
             known += [link[1]] if chained else []
             chained = True
+        if opened := OPEN.match(text, at):
+            at = opened.end()
+            item = QUOTED.match(text, at)
+            if item and KEYED.match(text, item.end()):
+                continue
+            while item:
+                value, at = quoted(item), item.end()
+                if max(map(name_weight, names)) * value_weight(value) >= least:
+                    found.add(value)
+                comma = COMMA.match(text, at)
+                item = comma and QUOTED.match(text, comma.end())
+            continue
         parts: list[Value] = []
         more = None
         while part := PART.match(text, more.end() if more else at):
             raw, start, at = part[0], part.start(), part.end()
             if raw[0] in "\"'":
-                parts.append(written(raw[1:-1], (start + 1, at - 1)))
+                parts.append(quoted(part))
             else:
                 parts.append(constants.get(raw) or written(raw, (start, at)))
             more = PLUS.match(text, at)
