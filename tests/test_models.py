@@ -110,3 +110,9 @@ def test_global_rank_is_a_total_order_over_many_partitions(spark):
     want = r.sort_values(["rev_at_risk", "customer_id"], ascending=[False, True])
     assert list(want["rank"]) == list(range(1, len(r) + 1))
     assert r["top500"].sum() == 500
+
+
+def test_metrics_of_a_period_with_one_class(spark):
+    scored = spark.createDataFrame([("later", 1, 0.9), ("later", 1, 0.2)], "period string, churn int, p_churn double")
+    row = models.classification_metrics(scored, ["period"]).first()
+    assert row["roc_auc"] is None and row["accuracy"] == 0.5 and row["precision"] == 1.0

@@ -76,21 +76,6 @@ def quintile_score(avg_rank: Column, n: Column, descending: bool = False) -> Col
     return F.least(F.lit(5), F.greatest(F.lit(1), F.ceil(r * 5.0 / n.cast("double")))).cast("int")
 
 
-def with_quintile(
-    df: DataFrame,
-    value: str,
-    out: str,
-    groups: Sequence[str] = (),
-    descending: bool = False,
-    buckets: int = 64,
-) -> DataFrame:
-    """Add the quintile score ``out`` of ``value`` within ``groups``."""
-    ranks = value_ranks(df, value, groups, buckets).select(
-        *groups, value, quintile_score(F.col("avg_rank"), F.col("n"), descending).alias(out)
-    )
-    return df.join(ranks, on=[*groups, value], how="left")
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = ()) -> DataFrame:
     """Linear-interpolation quantiles (position q*(n-1) of the sorted values) per group.
 

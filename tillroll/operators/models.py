@@ -43,6 +43,7 @@ def forest(params: RetentionParams) -> Pipeline:
     rf = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=params.rf_trees, maxDepth=params.rf_depth,
         minInstancesPerNode=params.rf_min_leaf, featureSubsetStrategy="sqrt", seed=params.seed,
+        maxBins=params.rf_bins,
         # more node statistics per pass and cached node ids: fewer passes over the rows per tree level
         maxMemoryInMB=1024, cacheNodeIds=True,
     )
@@ -105,7 +106,7 @@ def classification_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFram
     precision = F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(0.0)
     recall = F.when(npos > 0, F.col("tp") / npos).otherwise(0.0)
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).otherwise(0.0)
-    auc = (F.col("rank_sum") - npos * (npos + 1) / 2.0) / (npos * nneg)
+    auc = F.try_divide(F.col("rank_sum") - npos * (npos + 1) / 2.0, npos * nneg)  # null where all rows are of one class
     return m.select(
         *groups,
         F.round((F.col("tp") + F.col("tn")) / F.col("n"), 3).alias("accuracy"),

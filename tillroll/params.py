@@ -49,6 +49,7 @@ class RetentionParams:
     rf_trees: int = 300
     rf_depth: int = 8
     rf_min_leaf: int = 10
+    rf_bins: int = 128  # split candidates per feature
     lr_inverse_strength: float = 1.0
     lr_max_iter: int = 2000
     psi_bins: int = 10
