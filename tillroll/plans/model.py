@@ -9,8 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, models, rfm, snapshots, star
-from tillroll.params import DEFAULT, RetentionParams
+from tillroll.operators import cleaning, models, reasons, rfm, snapshots, star
+from tillroll.params import DEFAULT, FEATURES, RetentionParams
 from tillroll.plans.common import clean_lines, clean_table
 from tillroll.plans.feed import merged_lines
 from tillroll.plans.rfm import load_segments, scores_at_end
@@ -171,10 +171,24 @@ def capture_curve(spark: SparkSession, folder: str, params: RetentionParams = DE
     return models.capture_curve(backtest_scores(_snaps(spark, folder, params)), params.capture_ks)
 
 
+def final_forest(s: Snapshots) -> PipelineModel:
+    """The forest of all training snapshots, which scores the customers at END."""
+    return models.fit(models.forest(s.params), s.train(tuple(range(s.params.n_train_snapshots))))
+
+
+def churn_reasons(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT, out: str | None = None) -> DataFrame:
+    """How much each feature raises or lowers the churn probability of each active customer at END.
+
+    For whoever contacts the customers of the list. The forest is kept as ``churn_forest`` below ``out``.
+    """
+    s = _snaps(spark, folder, params)
+    out = out or new_run_folder(spark, "churn-reasons")
+    return reasons.churn_reasons(final_forest(s), s.latest(), FEATURES, f"{out}/churn_forest")
+
+
 def score_latest(s: Snapshots, inp: Inputs) -> DataFrame:
-    """Active customers at END scored by the forest of all training snapshots, ranked by risk."""
-    ks = tuple(range(s.params.n_train_snapshots))
-    model = models.fit(models.forest(s.params), s.train(ks))
+    """Active customers at END scored by the final forest, ranked by risk."""
+    model = final_forest(s)
     rows = s.latest()
     p = models.churn_probability(model, rows).select("customer_id", "p_churn")
     scored = rows.join(p, "customer_id")
