@@ -58,14 +58,15 @@ def in_order(df: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*[ordered[c] for c in df.columns], (F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("place"))
 
 
-def in_buckets(df: DataFrame, text: str, bucket_bytes: int = 8 << 20) -> DataFrame:
+def in_buckets(df: DataFrame, text: str, bucket_bytes: int = 8 << 20) -> tuple[DataFrame, int]:
     """Adds ``bucket``: a number from a hash of the row, such that buckets hold about ``bucket_bytes`` of text.
 
-    There is at least one bucket for each shuffle partition.
+    Also returns the number of buckets, which is at least that of the shuffle partitions.
     """
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn("bucket", F.pmod(F.xxhash64(*df.columns), F.lit(max(least, total // bucket_bytes + 1))))
+    buckets = max(least, total // bucket_bytes + 1)
+    return df.withColumn("bucket", F.pmod(F.xxhash64(*df.columns), F.lit(buckets))), buckets
 
 
 def components(links: DataFrame, rounds: int = 50) -> DataFrame:

@@ -288,11 +288,10 @@ def score_texts(docs: DataFrame, vocabulary: str, text: str = "text", doc_id: st
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(word_hashes(found).view(np.int64)), part.column("n"), pa.array(Words(found.to_pylist(), lattice.value).log10())], ["hash", "n", "logp"])
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, parts = in_buckets(rows, "text")
     # the same part of a hash as ``pieces`` takes
     part = F.expr(f"cast(cast(shiftrightunsigned(hash, 20) as long) % {parts} as long)").alias("part")
     known = counts.where(~is_end).mapInArrow(weigh, "hash long, n long, logp double").select(part, "hash", "n", "logp")
-    rows = in_buckets(rows, "text")
     asked = rows.groupBy("bucket").applyInArrow(asking(parts), "part long, bucket long, asked binary")
     answers = asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(answer, "bucket long, hash binary, n binary, logp binary")
     scored = rows.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(

@@ -254,8 +254,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     with equal ids don't clean each other; a row without an id counts as later
     than all that have one. Other columns of ``docs`` are not read.
     """
-    rows = in_buckets(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "text")
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, buckets = in_buckets(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")), "text")
+    parts = 2 * buckets  # grows with the text, so a part of the dictionary does not
     triggers = rows.groupBy("bucket").applyInArrow(trigger_sender(parts), "part long, bucket long, triggers binary")
     shared = triggers.groupBy("part").applyInArrow(shared_triggers, "bucket long, shared binary")
     phrases = rows.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(
