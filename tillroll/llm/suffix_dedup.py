@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +164,7 @@ def phrase_sender(parts: int):
             for part, x in pieces(trigger[at], parts):
                 y = at[x]
                 rows.append({"part": part, "bucket": bucket, "count": count[y].astype(np.uint8).tobytes(),
-                             "least": least[y].tobytes(), "most": most[x].tobytes(), "text": text[ranges(begin[y], count[y] + LENGTH - 1)].tobytes()})
+                             "least": least[y].tobytes(), "most": most[x].tobytes(), "text": zstandard.compress(text[ranges(begin[y], count[y] + LENGTH - 1)])})
         blob = [(c, pa.binary()) for c in ("count", "least", "most", "text")]
         return pa.Table.from_pylist(rows, pa.schema([("part", pa.int64()), ("bucket", pa.int64()), *blob]))
 
@@ -186,8 +187,9 @@ def suffix_groups(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
 
 def first_holders(sent: pa.Table) -> pa.Table:
     """For each bucket's phrases, the smallest id of a document that holds each of their passages."""
-    blobs = {c: decoded(sent.column(c), k) for c, k in (("count", np.uint8), ("least", np.int64), ("most", np.int64), ("text", np.uint8))}
-    count, least, text = (np.concatenate(blobs[c]) for c in ("count", "least", "text"))
+    blobs = {c: decoded(sent.column(c), k) for c, k in (("count", np.uint8), ("least", np.int64), ("most", np.int64))}
+    count, least = (np.concatenate(blobs[c]) for c in ("count", "least"))
+    text = np.frombuffer(b"".join(zstandard.decompress(x.as_py()) for x in sent.column("text")), np.uint8)
     count = count.astype(np.int64)
     content = content_hashes(text, count + LENGTH - 1)
     order = np.lexsort((least, content))
