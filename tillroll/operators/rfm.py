@@ -25,16 +25,27 @@ MONEY = "decimal(18,2)"
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary", "r", "f", "m", "fm", "segment"]
 
 
-def customer_days(clean: DataFrame) -> DataFrame:
-    """Per (customer_id, day): exact revenue of the day and the invoices first seen that day."""
+def invoice_days(clean: DataFrame) -> DataFrame:
+    """Per (customer_id, invoice, invoice_day, country): its lines and their exact revenue.
+
+    What concerns customers and not products is derived from this table, which
+    has a fraction of the rows of the clean lines.
+    """
+    return clean.groupBy("customer_id", "invoice", "invoice_day", "country").agg(
+        F.count("*").alias("lines"), F.sum(F.col("total_price").cast(MONEY)).alias("revenue")
+    )
+
+
+def customer_days(invoices: DataFrame) -> DataFrame:
+    """Per (customer_id, day): exact revenue of the day and the invoices first seen that day, from ``invoice_days``."""
     first_seen = (
-        clean.groupBy("customer_id", "invoice")
+        invoices.groupBy("customer_id", "invoice")
         .agg(F.min("invoice_day").alias("day"))
         .groupBy("customer_id", "day")
         .agg(F.count(F.lit(1)).alias("new_invoices"))
     )
-    revenue = clean.groupBy("customer_id", F.col("invoice_day").alias("day")).agg(
-        F.sum(F.col("total_price").cast(MONEY)).alias("revenue")
+    revenue = invoices.groupBy("customer_id", F.col("invoice_day").alias("day")).agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue")
     )
     return revenue.join(first_seen, ["customer_id", "day"], "left").select(
         "customer_id", "day", "revenue", F.coalesce("new_invoices", F.lit(0)).alias("new_invoices")

@@ -2,22 +2,24 @@
 
 Features at a snapshot s use only clean lines with s - lookback < day <= s; the
 label looks at (s, s + horizon] and is null when that window passes the data
-end. The lines are joined once with the small broadcast table of snapshot
-dates (a handful, fixed by the parameters), so each line is read once and
-appears in only the few windows that cover it; all snapshots are then
-aggregated in one grouped pass. The label comes from the customer-day spell
-table: exactly one spell (day <= s < next_day) is in force at s.
+end. Windows overlap, so a line would count in several of them. Instead each day
+is marked with the windows that cover it, one bit per snapshot, and each product
+or invoice of a customer is reduced to one row with the windows it occurs in
+before anything is counted per snapshot. Sums and first and last days come from
+the customer days, which also give the label: exactly one spell
+(day <= s < next_day) is in force at s.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.rfm import at_reference_days
 from tillroll.params import RetentionParams
+from tillroll.session import materialise
 
-MONEY = "decimal(18,2)"
+WINDOWS_PER_MARK = 62  # bits used of a long
 
 SNAPSHOT_COLUMNS = [
     "snapshot", "customer_id", "recency", "frequency", "monetary", "aov", "n_products", "tenure",
@@ -41,8 +43,38 @@ def model_snapshots(end: DataFrame, params: RetentionParams, horizon: int | None
     return trains.unionByName(earlier).unionByName(latest)
 
 
+def numbered_snapshots(snapshot_dates: DataFrame) -> DataFrame:
+    """The distinct snapshots (a handful), each with its ``bit`` in the marks of its ``block``."""
+    number = F.row_number().over(Window.orderBy("snapshot")) - 1
+    snaps = snapshot_dates.select("snapshot").distinct().select("snapshot", number.alias("_n"))
+    bit = F.expr(f"shiftleft(1L, _n % {WINDOWS_PER_MARK})")
+    return snaps.select("snapshot", F.floor(F.col("_n") / WINDOWS_PER_MARK).alias("block"), bit.alias("bit"))
+
+
+def window_days(snaps: DataFrame, lookback: int, recent: int) -> DataFrame:
+    """Per day and block the marks of the windows that cover it, and of those where it is among the last ``recent`` days."""
+    days = snaps.select("*", F.explode(F.sequence(F.date_sub("snapshot", lookback - 1), "snapshot")).alias("invoice_day"))
+    is_recent = F.col("invoice_day") > F.date_sub("snapshot", recent)
+    return days.groupBy("invoice_day", "block").agg(
+        F.bit_or("bit").alias("covers"), F.bit_or(F.when(is_recent, F.col("bit")).otherwise(F.lit(0))).alias("recent")
+    )
+
+
+def distinct_counts(rows: DataFrame, value: str, days: DataFrame, snaps: DataFrame) -> DataFrame:
+    """Per (snapshot, customer): distinct values of ``value`` in the window (``n``) and in its recent part (``n_recent``)."""
+    marked = rows.where(F.col(value).isNotNull()).join(F.broadcast(days), "invoice_day")
+    marks = [F.bit_or(c).alias(c) for c in ("covers", "recent")]
+    once = marked.groupBy("customer_id", value, "block").agg(*marks)
+    alike = once.groupBy("customer_id", "block", "covers", "recent").agg(F.count("*").alias("_n"))
+    per_snapshot = alike.join(F.broadcast(snaps), "block").where(F.col("covers").bitwiseAND(F.col("bit")) != 0)
+    return per_snapshot.groupBy("snapshot", "customer_id").agg(
+        F.sum("_n").alias("n"), F.sum(F.when(F.col("recent").bitwiseAND(F.col("bit")) != 0, F.col("_n")).otherwise(0)).alias("n_recent")
+    )
+
+
 def snapshot_features(
     clean: DataFrame,
+    invoices: DataFrame,
     running: DataFrame,
     countries: DataFrame,
     snapshot_dates: DataFrame,
@@ -52,28 +84,28 @@ def snapshot_features(
 ) -> DataFrame:
     """Features and churn label per (snapshot, customer) for the distinct ``snapshot_dates``.
 
-    ``running`` is the customer-day table of ``rfm.running_days``; ``countries``
-    maps customer_id to the customer dimension's country.
+    ``invoices`` is the table of ``rfm.invoice_days`` and ``running`` the
+    customer-day table of ``rfm.running_days``, both of the lines ``clean``;
+    ``countries`` maps customer_id to the customer dimension's country.
     """
     h = params.churn_days if horizon is None else horizon
     look, recent = params.lookback_days, params.recent_days
-    snaps = snapshot_dates.select("snapshot").distinct()
-    day = F.col("invoice_day")
-    in_window = (day <= F.col("snapshot")) & (day > F.date_sub(F.col("snapshot"), look))
-    lines = clean.select("customer_id", "invoice", "stock_code", "invoice_day", "total_price").join(
-        F.broadcast(snaps), in_window, "inner"
-    )
+    snaps = materialise(numbered_snapshots(snapshot_dates))
+    days = materialise(window_days(snaps, look, recent))
+    bought = distinct_counts(clean.select("customer_id", "stock_code", "invoice_day"), "stock_code", days, snaps)
+    placed = distinct_counts(invoices, "invoice", days, snaps)
+    day = F.col("day")
+    covered = (day <= F.col("snapshot")) & (day > F.date_sub("snapshot", look))
     is_recent = day > F.date_sub(F.col("snapshot"), recent)
-    agg = lines.groupBy("snapshot", "customer_id").agg(
-        F.count_distinct("invoice").alias("frequency"),
-        F.sum(F.col("total_price").cast(MONEY)).alias("_monetary"),
-        F.count_distinct("stock_code").alias("n_products"),
+    agg = running.join(F.broadcast(snaps), covered).groupBy("snapshot", "customer_id").agg(
+        F.sum("revenue").alias("_monetary"),
         F.max(day).alias("_last"),
         F.min(day).alias("_first"),
-        F.count_distinct(day).alias("_days"),
-        F.count_distinct(F.when(is_recent, F.col("invoice"))).alias("freq_90"),
-        F.sum(F.when(is_recent, F.col("total_price").cast(MONEY))).alias("_monetary_90"),
+        F.count("*").alias("_days"),
+        F.sum(F.when(is_recent, F.col("revenue"))).alias("_monetary_90"),
     )
+    agg = agg.join(placed.withColumnsRenamed({"n": "frequency", "n_recent": "freq_90"}), ["snapshot", "customer_id"])
+    agg = agg.join(bought.select("snapshot", "customer_id", F.col("n").alias("n_products")), ["snapshot", "customer_id"])
     recency = F.datediff("snapshot", "_last")
     tenure = F.datediff("snapshot", "_first")
     avg_gap = F.when(F.col("_days") > 1, F.datediff("_last", "_first") / (F.col("_days") - 1)).otherwise(

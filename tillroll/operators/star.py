@@ -43,14 +43,14 @@ def modal_value(counts: DataFrame, key: str, value: str, n: str, ascending_ties:
     return counts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def customer_countries(counts: DataFrame) -> DataFrame:
+    """The country with most lines of each customer, from the line counts ``n`` per customer and country."""
+    return modal_value(counts, "customer_id", "country", "n").select("customer_id", "country")
+
+
 def dim_customer(clean: DataFrame) -> DataFrame:
     """Customer dimension: modal country, first/last purchase day, invoices, revenue."""
-    country = modal_value(
-        clean.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("n")),
-        "customer_id",
-        "country",
-        "n",
-    ).select("customer_id", "country")
+    country = customer_countries(clean.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("n")))
     figures = clean.groupBy("customer_id").agg(
         F.min("invoice_day").alias("first_purchase_date"),
         F.max("invoice_day").alias("last_purchase_date"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
-from tillroll.session import materialise
+from tillroll.session import new_run_folder
 from tillroll.sources import tables
+from tillroll.sources.sinks import save_table
 
 
 def matched_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,13 +21,14 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table, computed once and checkpointed.
+    """The clean table, computed once and written to a run folder of its own.
 
     For queries that read the clean lines in several branches (a dimension
     and the fact, counts and figures): without it each branch would repeat
-    the scan, the shuffle and both windows of the cancellation matching.
+    the scan, the shuffle and both windows of the cancellation matching. The
+    table is stored by column, so a branch reads only the columns it needs.
     """
-    return materialise(clean_lines(spark, folder))
+    return save_table(clean_lines(spark, folder), new_run_folder(spark, "clean"), "clean_retail")
 
 
 def sql_round(expr: str, digits: int) -> str:

@@ -29,15 +29,17 @@ class Inputs:
     """Clean lines and what every model step derives from them."""
 
     clean: DataFrame
+    invoices: DataFrame
     running: DataFrame
     countries: DataFrame
     end: DataFrame
 
 
 def inputs_of(clean: DataFrame) -> Inputs:
-    running = rfm.running_days(rfm.customer_days(clean))
-    countries = star.dim_customer(clean).select("customer_id", "country")
-    return Inputs(clean, running, countries, rfm.end_day(clean))
+    invoices = materialise(rfm.invoice_days(clean))
+    running = materialise(rfm.running_days(rfm.customer_days(invoices)))
+    countries = materialise(star.customer_countries(invoices.groupBy("customer_id", "country").agg(F.sum("lines").alias("n"))))
+    return Inputs(clean, invoices, running, countries, materialise(rfm.end_day(invoices)))
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -52,7 +54,7 @@ class Snapshots:
         self.horizon = params.churn_days if horizon is None else horizon
         self.dates = materialise(snapshots.model_snapshots(inp.end, params, self.horizon))
         self.features = materialise(
-            snapshots.snapshot_features(inp.clean, inp.running, inp.countries, self.dates, inp.end, params, self.horizon)
+            snapshots.snapshot_features(inp.clean, inp.invoices, inp.running, inp.countries, self.dates, inp.end, params, self.horizon)
         )
 
     def rows(self, role: str, ks: tuple[int, ...] | None = None) -> DataFrame:

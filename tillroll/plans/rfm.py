@@ -14,7 +14,7 @@ from tillroll.sources.sinks import read_table, save_table
 
 
 def _running(clean: DataFrame) -> DataFrame:
-    return rfm.running_days(rfm.customer_days(clean))
+    return rfm.running_days(rfm.customer_days(materialise(rfm.invoice_days(clean))))
 
 
 def scores_at_end(clean: DataFrame) -> DataFrame:
