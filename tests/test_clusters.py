@@ -79,3 +79,14 @@ def test_best_of_restarts_is_no_worse_than_each_start(spark):
     best = clusters.best_kmeans(df, 4, 4, 42)
     single = clusters.best_kmeans(df, 4, 1, 42)
     assert best.inertia <= single.inertia + 1e-9
+
+
+def test_fits_pass_over_few_parts_however_the_points_come(spark, monkeypatch):
+    rows = [(float(i % 5), float(i % 3), float(i % 2)) for i in range(60)]
+    points = VectorAssembler(inputCols=list(clusters.POINT_COLS), outputCol="features").transform(
+        spark.createDataFrame(rows, ", ".join(f"{c} DOUBLE" for c in clusters.POINT_COLS)).repartition(40)
+    )
+    parts, fit = [], clusters._fit
+    monkeypatch.setattr(clusters, "_fit", lambda p, *rest: parts.append(p.rdd.getNumPartitions()) or fit(p, *rest))
+    clusters.best_kmeans(points, 2, 2, 42)
+    assert parts == [1, 1]
