@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from tillroll.operators import rfm, snapshots
 from tillroll.params import DEFAULT
+from tillroll.plans import model
 
 
 def test_distinct_counts_hold_for_more_windows_than_one_mark_has(spark):
@@ -34,3 +35,10 @@ def test_lines_are_not_repeated_per_window_and_count(spark, capsys):
     features.explain()
     assert "Expand" not in capsys.readouterr().out
     assert [(r["frequency"], r["n_products"], r["monetary"]) for r in features.collect()] == [(1, 1, 2.0)]
+
+
+def test_churn_by_country_cleans_the_lines_once(spark, sf0001, monkeypatch):
+    calls, clean_table = [], model.clean_table
+    monkeypatch.setattr(model, "clean_table", lambda *args: calls.append(args) or clean_table(*args))
+    assert model.churn_rate_by_country(spark, sf0001).count() > 0
+    assert len(calls) == 1

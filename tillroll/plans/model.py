@@ -355,17 +355,13 @@ def refresh_contact_list(spark: SparkSession, folder: str, params: RetentionPara
 
 def churn_rate_by_country(spark: SparkSession, folder: str, params: RetentionParams = DEFAULT) -> DataFrame:
     """Churn rate of the active customers per country at the main labelled snapshot (END minus H)."""
-    s = _snaps(spark, folder, params)
-    rows = s.later().select("customer_id", "churn").join(s_countries(spark, folder), "customer_id", "left")
+    inp = _inputs(spark, folder)
+    rows = Snapshots(inp, params).later().select("customer_id", "churn").join(inp.countries, "customer_id", "left")
     return rows.groupBy("country").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("churn").cast("long").alias("churned")
     ).select("country", "customers", "churned", (F.col("churned") / F.col("customers")).alias("churn_rate"))
 
 
-def s_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_customer(clean_table(spark, folder)).select("customer_id", "country")
-
-
 # ---- DuckDB SQL --------------------------------------------------------------
 
 _SNAPSHOT_CTES = """e AS (SELECT max(invoice_day) AS end_day FROM clean),
