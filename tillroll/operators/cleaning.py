@@ -21,13 +21,16 @@ level L is removed by the next event that lowers S from L to L-1; the crossings
 of the edge between L-1 and L alternate up/down, so that cancel is simply the
 next event of the same (key, L) group.
 
-All of it runs after one hash shuffle on the key: de-duplication over the
-eight columns and both windows are clustered by a superset of the key, so
-Spark reuses the partitioning.
+All of it runs after one hash shuffle that brings the lines of a customer
+together: de-duplication over the eight columns and both windows are clustered
+by a superset of what it deals by, so Spark reuses the partitioning. The lines
+of a very large customer are dealt by the whole key. Parts grow in number with
+the lines, not in size, so their sorts stay in memory.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,6 +42,8 @@ from tillroll.sources.tables import LINE_COLUMNS
 MATCH_KEY = ("customer_id", "stock_code", "match_qty")
 # Order of events inside a key; sales (kind 0) come before cancels (kind 1).
 EVENT_ORDER = ("invoice_date", "kind", "invoice", "price", "description", "country")
+LINES_PER_PART = 300_000
+LARGE_CUSTOMER = 50_000  # lines from which a customer is dealt to several parts
 
 CLEAN_COLUMNS = [
     "invoice", "stock_code", "description", "quantity", "invoice_date",
@@ -152,10 +157,26 @@ def pair_events(events: DataFrame, key: Sequence[str] = MATCH_KEY) -> DataFrame:
     )
 
 
+def dealt_by_customer(events: DataFrame, large: Sequence[int], lines: int) -> DataFrame:
+    """``events`` dealt so that those of a match key lie in one part of about ``LINES_PER_PART``; adds the column ``deal``.
+
+    A customer's events stay together, so later counts per invoice shrink where
+    they lie. Only the customers in ``large`` are split.
+    """
+    deal = F.when(F.col("customer_id").isin(list(large)), F.hash("stock_code", "match_qty")).otherwise(F.lit(0))
+    parts = math.ceil(lines / LINES_PER_PART)
+    # a given number also keeps Spark from joining parts by their compressed size
+    number = [max(parts, events.sparkSession.sparkContext.defaultParallelism)] if parts > 1 else []
+    return events.withColumn("deal", deal).repartition(*number, "customer_id", "deal")
+
+
 def matched_events(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
     """All sale candidates and cancels once each, with their match (see ``pair_events``)."""
+    lines = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count("*").alias("n"))
+    large = F.collect_list(F.when(F.col("n") > LARGE_CUSTOMER, F.col("customer_id")))
+    total, large = lines.agg(F.sum("n"), large).first()
     tagged = match_events(raw.select(*LINE_COLUMNS), service_codes)
-    return pair_events(tagged.repartition(*MATCH_KEY).dropDuplicates())
+    return pair_events(dealt_by_customer(tagged, large, total or 0).dropDuplicates(), [*MATCH_KEY, "deal"]).drop("deal")
 
 
 def match_cancellations(raw: DataFrame, service_codes: DataFrame) -> DataFrame:
