@@ -116,3 +116,10 @@ def test_metrics_of_a_period_with_one_class(spark):
     scored = spark.createDataFrame([("later", 1, 0.9), ("later", 1, 0.2)], "period string, churn int, p_churn double")
     row = models.classification_metrics(scored, ["period"]).first()
     assert row["roc_auc"] is None and row["accuracy"] == 0.5 and row["precision"] == 1.0
+
+
+def test_a_forest_is_fitted_in_no_more_parts_than_run_at_once(spark, monkeypatch):
+    rows = spark.range(0, 1000, 1, 100)
+    assert models.in_few_parts(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(models, "ROWS_PER_PART", 50)
+    assert models.in_few_parts(rows).rdd.getNumPartitions() == 20

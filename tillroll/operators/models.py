@@ -8,6 +8,7 @@ ordered limits, which keep only k rows per partition before merging.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,8 @@ from tillroll.functions.ranking import exact_quantiles, value_ranks
 from tillroll.params import FEATURES, RetentionParams
 from tillroll.session import materialise
 
+ROWS_PER_PART = 200_000  # of training rows
+
 
 def stratified_split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
     """Label each row 'train' or 'test' so that each churn class sends round(share*count) to test.
@@ -74,8 +77,17 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("churn").isNotNull()).withColumn("label", F.col("churn").cast("double"))
 
 
+def in_few_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more parts than run at once, unless these would be large.
+
+    For every level of a forest each part sends figures of all tree nodes, however few rows it has.
+    """
+    most = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_PART))
+    return rows.coalesce(most)
+
+
 def fit(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
-    return pipeline.fit(labelled(rows))
+    return pipeline.fit(in_few_parts(labelled(rows)))
 
 
 def churn_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

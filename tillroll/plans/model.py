@@ -130,7 +130,7 @@ def compare_models(s: Snapshots) -> Comparison:
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    metrics = models.classification_metrics(scored, ["model", "period"])
+    metrics = models.classification_metrics(materialise(scored), ["model", "period"])
     return Comparison(metrics, fitted["forest"])
 
 
@@ -193,7 +193,7 @@ def score_latest(s: Snapshots, inp: Inputs) -> DataFrame:
     model = final_forest(s)
     rows = s.latest()
     p = models.churn_probability(model, rows).select("customer_id", "p_churn")
-    scored = rows.join(p, "customer_id")
+    scored = materialise(rows.join(p, "customer_id"))
     ranked = models.rank_by_risk(scored, s.params.top_k)
     segments = rfm.rfm_scores(inp.running, inp.end).select("customer_id", "segment")
     r3 = [F.round(c, 3).alias(c) for c in ("p_churn", "rev90_est", "rev_at_risk", "monetary", "avg_gap")]
