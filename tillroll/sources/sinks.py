@@ -12,7 +12,8 @@ table that it replaces reads on undisturbed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -20,17 +21,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LIST = "written_tables"
+PIECE_SETTING = "spark.sql.files.maxPartitionBytes"
+PIECE = "16m"
 
 
 class MissingTablesError(RuntimeError):
     """Raised when a job needs tables that no earlier step has written."""
 
 
+@contextmanager
+def small_pieces(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(PIECE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(PIECE_SETTING, PIECE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(PIECE_SETTING)
+
+
 def save_table(df: DataFrame, folder: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Write ``df`` as table ``name`` of the run in ``folder``, in place of an older one, and return the written table."""
+    """Write ``df`` as table ``name`` of the run in ``folder``, in place of an older one, and return the written table.
+
+    Lines take up to thirty times more room in memory than in a Parquet file. So files are read in pieces of ``PIECE``
+    here, unless the session has a setting of its own: what a task then deals out to others fits in its memory.
+    """
     spark, folder, version = df.sparkSession, folder.rstrip("/"), uuid.uuid4().hex[:12]
     path = f"{folder}/{name}/{version}"
-    df.write.partitionBy(*partition_by).parquet(path)
+    with small_pieces(spark):
+        df.write.partitionBy(*partition_by).parquet(path)
     entry = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"))
     entry.write.mode("overwrite").parquet(f"{folder}/{LIST}/table_name={name}")
     return spark.read.parquet(path).select(*df.columns)
