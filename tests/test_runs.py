@@ -36,6 +36,7 @@ def test_contact_list_changes(spark, sf0001, tmp_path):
     old = cleaning.clean_lines(spark, sf0001)
     codes = cleaning.tables.service_codes(spark, sf0001)
     new = cleaning.cleaning.clean_from_matched(cleaning.cleaning.match_cancellations(feed.merged_lines(spark, sf0001), codes))
+    assert read_table(spark, str(tmp_path), "clean_retail").count() == new.count()
     before = {r["customer_id"]: r["segment"] for r in rfm.scores_at_end(old).collect()}
     after = {r["customer_id"]: r["segment"] for r in rfm.scores_at_end(new).collect()}
     end = max(r["invoice_day"] for r in old.collect())
